@@ -437,3 +437,25 @@ def rolling_7day_rentals(daily: DataFrame, days: int = 7) -> DataFrame:
         F.sum("total_rentals").over(w).cast("bigint").alias("rentals_7d"),
         F.count(F.lit(1)).over(w).cast("int").alias("days_present"),
     )
+
+
+def approx_daily_quartiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per system: days, sketched quartiles of daily rentals and their exact mean.
+
+    ``percentile_approx`` keeps a fixed-size mergeable sketch per system, so a
+    system with a very long history costs no more memory than a short one; each
+    quartile is an observed value whose rank is within ``days / accuracy`` of
+    the exact rank.
+    """
+    q = F.percentile_approx("total_rentals", [0.25, 0.5, 0.75], accuracy)
+    return daily.groupBy("system_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        q.alias("_q"),
+        F.avg("total_rentals").alias("mean_daily_rentals"),
+    ).select(
+        "system_id", "days",
+        F.col("_q")[0].cast("bigint").alias("p25"),
+        F.col("_q")[1].cast("bigint").alias("p50"),
+        F.col("_q")[2].cast("bigint").alias("p75"),
+        "mean_daily_rentals",
+    )
