@@ -120,3 +120,32 @@ ranked AS (
 kept_all AS (SELECT * EXCLUDE (_rn) FROM ranked WHERE _rn = 1),
 kept AS (SELECT * FROM kept_all WHERE NOT ({_NULL_CODE_SQL})),
 quarantined AS (SELECT * FROM kept_all WHERE {_NULL_CODE_SQL})"""
+
+def _with_validated(select: str, extra_ctes: str = "") -> str:
+    from pedalwise.operators.validation import FEED_FILE_CHECKS_SQL
+
+    more = f",{extra_ctes}" if extra_ctes else ""
+    return f"WITH {FEED_FILE_CHECKS_SQL},{KEEP_FIRST_SQL}{more}\n{select}"
+
+
+DEDUPE_HOURLY_SQL = _with_validated("SELECT * FROM kept")
+
+DISCARDED_DUPLICATES_SQL = _with_validated("""
+SELECT r.* EXCLUDE (_rn), k.file_id AS kept_file_id, k.line_no AS kept_line_no
+FROM ranked r JOIN kept_all k
+  ON r.station_id = k.station_id AND r.dteday IS NOT DISTINCT FROM k.dteday AND r.hr IS NOT DISTINCT FROM k.hr
+WHERE r._rn > 1""")
+
+DUPLICATE_REPORT_SQL = _with_validated(
+    """
+SELECT i.system_id, i.input_rows, coalesce(k.records, 0) AS records,
+       i.input_rows - coalesce(k.records, 0) AS duplicates_removed,
+       coalesce(k.quarantined_rows, 0) AS quarantined_rows
+FROM inputs i LEFT JOIN kept_counts k USING (system_id)""",
+    f"""
+inputs AS (SELECT system_id, count(*) AS input_rows FROM validated GROUP BY system_id),
+kept_counts AS (
+  SELECT system_id, count(*) AS records, count(*) FILTER (WHERE {_NULL_CODE_SQL}) AS quarantined_rows
+  FROM kept_all GROUP BY system_id
+)""",
+)
