@@ -64,3 +64,16 @@ enriched AS (
          CAST(weekofyear(dteday) AS INTEGER) AS week
   FROM kept
 )"""
+
+
+def with_enriched(select: str, extra_ctes: str = "") -> str:
+    """A DuckDB statement over the CTE chain validation -> keep-first -> ``enriched``."""
+    from pedalwise.operators.dedupe import KEEP_FIRST_SQL
+    from pedalwise.operators.validation import FEED_FILE_CHECKS_SQL
+
+    more = f",{extra_ctes}" if extra_ctes else ""
+    return f"WITH {FEED_FILE_CHECKS_SQL},{KEEP_FIRST_SQL},{enriched_rows_sql()}{more}\n{select}"
+
+
+# Reference SQL (DuckDB) of the full hourly table.
+ENRICH_HOURLY_SQL = with_enriched("SELECT * FROM enriched")

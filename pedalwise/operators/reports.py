@@ -459,3 +459,63 @@ def approx_daily_quartiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("_q")[2].cast("bigint").alias("p75"),
         "mean_daily_rentals",
     )
+
+
+def _report_sql(select: str, extra_ctes: str = "") -> str:
+    from pedalwise.operators.enrich import with_enriched
+
+    return with_enriched(select, extra_ctes)
+
+
+def _daily_report_sql(select: str) -> str:
+    from pedalwise.operators.rollups import daily_rollup_sql
+
+    return _report_sql(select, daily_rollup_sql())
+
+
+# Reference SQL (DuckDB) of the reports that state their result exactly.
+RENTALS_BY_HOUR_SQL = _report_sql(
+    "SELECT hr, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals FROM enriched GROUP BY hr")
+
+TOP_HOURS_SQL = _report_sql("""
+SELECT hr, total_rentals, CAST(row_number() OVER (ORDER BY total_rentals DESC, hr) AS INTEGER) AS rank
+FROM (SELECT hr, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals FROM enriched GROUP BY hr)
+ORDER BY total_rentals DESC, hr LIMIT 5""")
+
+WEATHER_COUNTS_SQL = _report_sql("""
+SELECT weather_desc, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, weather_desc) AS INTEGER) AS rank
+FROM enriched WHERE weather_desc IS NOT NULL GROUP BY weather_desc""")
+
+SEASON_COUNTS_SQL = _report_sql("""
+SELECT season_name, count(*) AS rows,
+       CAST(row_number() OVER (ORDER BY count(*) DESC, season_name) AS INTEGER) AS rank
+FROM enriched WHERE season_name IS NOT NULL GROUP BY season_name""")
+
+USER_MIX_SQL = _report_sql("""
+SELECT CAST(coalesce(sum(casual), 0) AS BIGINT) AS casual_users,
+       CAST(coalesce(sum(registered), 0) AS BIGINT) AS registered_users,
+       coalesce(sum(casual), 0) * 100.0 / nullif(sum(cnt), 0) AS casual_pct,
+       coalesce(sum(registered), 0) * 100.0 / nullif(sum(cnt), 0) AS registered_pct
+FROM enriched""")
+
+USER_MIX_BY_SYSTEM_SQL = _report_sql("""
+SELECT system_id, CAST(coalesce(sum(casual), 0) AS BIGINT) AS casual_users,
+       CAST(coalesce(sum(registered), 0) AS BIGINT) AS registered_users,
+       coalesce(sum(casual), 0) * 100.0 / nullif(sum(cnt), 0) AS casual_pct,
+       coalesce(sum(registered), 0) * 100.0 / nullif(sum(cnt), 0) AS registered_pct
+FROM enriched GROUP BY system_id""")
+
+DASHBOARD_KPIS_SQL = _report_sql("""
+SELECT CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals,
+       CAST(sum(CAST(round(temp_celsius * 1000000) AS BIGINT)) AS DOUBLE) / count(temp_celsius) / 1000000
+         AS avg_temp_celsius
+FROM enriched""")
+
+BUSIEST_DAY_SQL = _daily_report_sql("""
+SELECT date, CAST(sum(total_rentals) AS BIGINT) AS total_rentals
+FROM daily GROUP BY date ORDER BY total_rentals DESC, date LIMIT 1""")
+
+QUIETEST_DAY_SQL = _daily_report_sql("""
+SELECT date, CAST(sum(total_rentals) AS BIGINT) AS total_rentals
+FROM daily GROUP BY date ORDER BY total_rentals, date LIMIT 1""")

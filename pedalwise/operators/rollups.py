@@ -131,3 +131,16 @@ weekly AS (
   FROM enriched WHERE dteday IS NOT NULL
   GROUP BY system_id, {year}, week
 )"""
+
+
+def _rollup_sql(cte: str, select: str) -> str:
+    from pedalwise.operators.enrich import with_enriched
+
+    return with_enriched(select, cte)
+
+
+# Reference SQL (DuckDB) of the daily, station-daily and weekly rollups.
+DAILY_SUMMARY_SQL = _rollup_sql(daily_rollup_sql(), "SELECT * FROM daily")
+STATION_DAILY_SUMMARY_SQL = _rollup_sql(daily_rollup_sql("station_id"), "SELECT * FROM daily")
+WEEKLY_SUMMARY_SQL = _rollup_sql(weekly_rollup_sql(), "SELECT * FROM weekly")
+WEEKLY_SUMMARY_ISO_SQL = _rollup_sql(weekly_rollup_sql(iso_year=True), "SELECT * FROM weekly")
