@@ -519,3 +519,73 @@ FROM daily GROUP BY date ORDER BY total_rentals DESC, date LIMIT 1""")
 QUIETEST_DAY_SQL = _daily_report_sql("""
 SELECT date, CAST(sum(total_rentals) AS BIGINT) AS total_rentals
 FROM daily GROUP BY date ORDER BY total_rentals, date LIMIT 1""")
+
+PEAK_SHARE_SQL = _report_sql("""
+SELECT CAST(coalesce(sum(cnt) FILTER (WHERE is_peak_hour), 0) AS BIGINT) AS peak_rentals,
+       CAST(coalesce(sum(cnt) FILTER (WHERE NOT is_peak_hour), 0) AS BIGINT) AS non_peak_rentals,
+       coalesce(sum(cnt) FILTER (WHERE is_peak_hour), 0) * 100.0 / nullif(sum(cnt), 0) AS peak_pct
+FROM enriched""")
+
+SEASON_SHARE_SQL = _report_sql("""
+SELECT season_name, total_rentals, total_rentals * 100.0 / nullif((SELECT sum(cnt) FROM enriched), 0) AS pct,
+       CAST(row_number() OVER (ORDER BY total_rentals DESC, season_name) AS INTEGER) AS rank
+FROM (SELECT season_name, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals
+      FROM enriched WHERE season_name IS NOT NULL GROUP BY season_name)""")
+
+WEEKEND_VS_WEEKDAY_SQL = _report_sql("""
+SELECT weekend_avg, weekday_avg, (weekday_avg / nullif(weekend_avg, 0) - 1) * 100 AS diff_pct
+FROM (
+  SELECT avg(day_total) FILTER (WHERE is_weekend) AS weekend_avg,
+         avg(day_total) FILTER (WHERE NOT is_weekend) AS weekday_avg
+  FROM (SELECT is_weekend, dteday, coalesce(sum(cnt), 0) AS day_total
+        FROM enriched WHERE dteday IS NOT NULL GROUP BY is_weekend, dteday)
+)""")
+
+HOLIDAY_IMPACT_SQL = _report_sql("""
+SELECT day_type, count(*) AS days, avg(day_total) AS avg_daily_rentals
+FROM (
+  SELECT CASE WHEN bool_or(is_weekend) THEN 'weekend' WHEN bool_or(holiday = 1) THEN 'holiday'
+              ELSE 'working_day' END AS day_type,
+         coalesce(sum(cnt), 0) AS day_total
+  FROM enriched WHERE dteday IS NOT NULL GROUP BY system_id, dteday
+) GROUP BY day_type""")
+
+YEARLY_GROWTH_SQL = _report_sql("""
+SELECT system_id, rentals_2011, rentals_2012,
+       (rentals_2012 / nullif(rentals_2011, 0) - 1) * 100 AS growth_pct
+FROM (
+  SELECT system_id,
+         CAST(coalesce(sum(cnt) FILTER (WHERE year(dteday) = 2011), 0) AS BIGINT) AS rentals_2011,
+         CAST(coalesce(sum(cnt) FILTER (WHERE year(dteday) = 2012), 0) AS BIGINT) AS rentals_2012
+  FROM enriched WHERE dteday IS NOT NULL GROUP BY system_id
+)""")
+
+TOP_HOURS_PER_SYSTEM_SQL = _report_sql("""
+SELECT * FROM (
+  SELECT system_id, hr, total_rentals,
+         CAST(row_number() OVER (PARTITION BY system_id ORDER BY total_rentals DESC, hr) AS INTEGER) AS rank
+  FROM (SELECT system_id, hr, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals
+        FROM enriched GROUP BY system_id, hr)
+) WHERE rank <= 5""")
+
+TOP_STATIONS_SQL = _report_sql("""
+SELECT t.system_id, t.station_id, s.station_name, t.total_rentals, t.rank FROM (
+  SELECT system_id, station_id, total_rentals,
+         CAST(row_number() OVER (PARTITION BY system_id ORDER BY total_rentals DESC, station_id) AS INTEGER) AS rank
+  FROM (SELECT system_id, station_id, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals
+        FROM enriched GROUP BY system_id, station_id)
+) t LEFT JOIN stations s ON s.station_id = t.station_id
+WHERE t.rank <= 10""")
+
+RENTALS_BY_CITY_SQL = _report_sql("""
+SELECT y.system_id, y.system_code, y.city, CAST(coalesce(e.total, 0) AS BIGINT) AS total_rentals,
+       coalesce(e.total, 0) * 100.0 / nullif((SELECT sum(cnt) FROM enriched), 0) AS pct
+FROM systems y LEFT JOIN (SELECT system_id, sum(cnt) AS total FROM enriched GROUP BY system_id) e
+  ON e.system_id = y.system_id""")
+
+BUSIEST_DAY_PER_SYSTEM_SQL = _daily_report_sql("""
+SELECT system_id, date, total_rentals FROM (
+  SELECT system_id, date, total_rentals,
+         row_number() OVER (PARTITION BY system_id ORDER BY total_rentals DESC, date) AS r
+  FROM daily
+) WHERE r = 1""")
