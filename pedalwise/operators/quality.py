@@ -164,3 +164,47 @@ __all__ = [
     "full_table_profile", "measure_ranges", "quarantine_report", "rollup_summary",
     "unknown_code_report", "unknown_station_report",
 ]
+
+
+def _quality_sql(select: str) -> str:
+    from pedalwise.operators.enrich import with_enriched
+
+    return with_enriched(select)
+
+
+# Reference SQL (DuckDB) of the quality reports.
+FLAG_COUNTS_SQL = _quality_sql("""
+SELECT 'is_peak_hour' AS flag, count(*) FILTER (WHERE is_peak_hour) AS flagged_rows,
+       count(*) FILTER (WHERE is_peak_hour) * 100.0 / nullif(count(*), 0) AS pct FROM enriched
+UNION ALL
+SELECT 'is_weekend', count(*) FILTER (WHERE is_weekend),
+       count(*) FILTER (WHERE is_weekend) * 100.0 / nullif(count(*), 0) FROM enriched""")
+
+MEASURE_RANGES_SQL = _quality_sql(" UNION ALL ".join(
+    f"SELECT '{m}' AS measure, min({m}) AS min_value, max({m}) AS max_value FROM enriched"
+    for m in ["temp_celsius", "atemp_celsius", "humidity_pct", "windspeed_kmh"]))
+
+FULL_TABLE_PROFILE_SQL = _quality_sql("""
+SELECT count(*) AS records, CAST(31 AS INTEGER) AS columns, min(dteday) AS min_date, max(dteday) AS max_date,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals,
+       count(DISTINCT system_id) AS systems, count(DISTINCT station_id) AS stations
+FROM enriched""")
+
+COUNT_CONSISTENCY_REPORT_SQL = _quality_sql("""
+SELECT system_id, count(*) AS rows,
+       count(*) FILTER (WHERE cnt IS NULL OR casual IS NULL OR registered IS NULL) AS incomplete_rows,
+       count(*) FILTER (WHERE cnt <> casual + registered) AS mismatched_rows,
+       CAST(coalesce(sum(cnt - casual - registered) FILTER (WHERE cnt <> casual + registered), 0) AS BIGINT)
+         AS excess_rentals
+FROM enriched GROUP BY system_id""")
+
+UNKNOWN_CODE_REPORT_SQL = _quality_sql(" UNION ALL ".join(
+    f"""SELECT '{c}' AS code_column, {c} AS code, count(*) AS rows,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals
+FROM enriched WHERE {c} IS NOT NULL AND {c} NOT BETWEEN {lo} AND {hi} GROUP BY {c}"""
+    for c, lo, hi in [("season", 1, 4), ("weathersit", 1, 4), ("weekday", 0, 6), ("mnth", 1, 12)]))
+
+UNKNOWN_STATION_REPORT_SQL = _quality_sql("""
+SELECT station_id, count(*) AS rows, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals,
+       min(dteday) AS first_date, max(dteday) AS last_date
+FROM enriched WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY station_id""")

@@ -589,3 +589,33 @@ SELECT system_id, date, total_rentals FROM (
          row_number() OVER (PARTITION BY system_id ORDER BY total_rentals DESC, date) AS r
   FROM daily
 ) WHERE r = 1""")
+
+
+def _weekly_report_sql(select: str) -> str:
+    from pedalwise.operators.rollups import weekly_rollup_sql
+
+    return _report_sql(select, weekly_rollup_sql())
+
+
+BUSIEST_WEEK_SQL = _weekly_report_sql("""
+SELECT year, week, min(week_start) AS week_start, max(week_end) AS week_end,
+       CAST(sum(total_rentals) AS BIGINT) AS total_rentals
+FROM weekly GROUP BY year, week ORDER BY total_rentals DESC, year, week LIMIT 1""")
+
+MEAN_BY_DAY_NAME_SQL = _report_sql("""
+SELECT day_name, avg(cnt) AS avg_rentals,
+       CAST(row_number() OVER (ORDER BY avg(cnt) DESC NULLS LAST, day_name) AS INTEGER) AS rank
+FROM enriched WHERE day_name IS NOT NULL GROUP BY day_name""")
+
+RENTALS_BY_DAY_TYPE_SQL = _report_sql("""
+SELECT weekend_rentals, weekday_rentals, weekday_rentals / nullif(weekend_rentals, 0) AS ratio
+FROM (SELECT CAST(coalesce(sum(cnt) FILTER (WHERE is_weekend), 0) AS BIGINT) AS weekend_rentals,
+             CAST(coalesce(sum(cnt) FILTER (WHERE NOT is_weekend), 0) AS BIGINT) AS weekday_rentals
+      FROM enriched)""")
+
+ROLLING_7DAY_RENTALS_SQL = _daily_report_sql("""
+SELECT system_id, date,
+       CAST(sum(total_rentals) OVER w AS BIGINT) AS rentals_7d,
+       CAST(count(*) OVER w AS INTEGER) AS days_present
+FROM daily
+WINDOW w AS (PARTITION BY system_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)""")
