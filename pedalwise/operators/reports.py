@@ -619,3 +619,34 @@ SELECT system_id, date,
        CAST(count(*) OVER w AS INTEGER) AS days_present
 FROM daily
 WINDOW w AS (PARTITION BY system_id ORDER BY date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)""")
+
+MONTHLY_RENTALS_SQL = _report_sql("""
+SELECT system_id, CAST(year(dteday) AS INTEGER) AS year, CAST(month(dteday) AS INTEGER) AS month,
+       monthname(min(dteday)) AS month_name, count(DISTINCT dteday) AS days,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals,
+       CAST(coalesce(sum(casual), 0) AS BIGINT) AS casual_users,
+       CAST(coalesce(sum(registered), 0) AS BIGINT) AS registered_users
+FROM enriched WHERE dteday IS NOT NULL
+GROUP BY system_id, year(dteday), month(dteday)""")
+
+HOUR_WEEKDAY_HEATMAP_SQL = _report_sql("""
+SELECT weekday, hr, any_value(day_name) AS day_name, count(*) AS rows,
+       CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals, avg(cnt) AS avg_rentals
+FROM enriched WHERE weekday IS NOT NULL GROUP BY weekday, hr""")
+
+SEASON_SHARE_BY_SYSTEM_SQL = _report_sql("""
+SELECT s.system_id, s.season_name, s.total_rentals, s.total_rentals * 100.0 / nullif(t.total, 0) AS pct,
+       CAST(row_number() OVER (PARTITION BY s.system_id ORDER BY s.total_rentals DESC, s.season_name) AS INTEGER)
+         AS rank
+FROM (SELECT system_id, season_name, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals
+      FROM enriched WHERE season_name IS NOT NULL GROUP BY system_id, season_name) s
+JOIN (SELECT system_id, sum(cnt) AS total FROM enriched GROUP BY system_id) t USING (system_id)""")
+
+PEAK_SHARE_BY_SYSTEM_SQL = _report_sql("""
+SELECT system_id,
+       CAST(coalesce(sum(cnt) FILTER (WHERE is_peak_hour), 0) AS BIGINT) AS peak_rentals,
+       CAST(coalesce(sum(cnt) FILTER (WHERE NOT is_peak_hour), 0) AS BIGINT) AS non_peak_rentals,
+       coalesce(sum(cnt) FILTER (WHERE is_peak_hour), 0) * 100.0 / nullif(sum(cnt), 0) AS peak_pct
+FROM enriched GROUP BY system_id""")
+
+FIRST_DAYS_PREVIEW_SQL = _daily_report_sql("SELECT * FROM daily ORDER BY date, system_id LIMIT 10")
