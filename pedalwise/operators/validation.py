@@ -1,6 +1,6 @@
 """Stage one: validate every delivered file and keep the rows of accepted files.
 
-A delivery is accepted or rejected whole. Its header must equal the reference
+A delivery is accepted or rejected whole. Its header must equal the expected
 header exactly, it must hold at least one row, every non-null ``dteday`` must be
 ``YYYY-MM-DD`` text naming a real day, and the earliest and latest day must lie
 within the accepted years. Rejected files never stop a run; they are set aside

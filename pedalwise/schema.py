@@ -1,7 +1,7 @@
-"""Table contracts and the rental preset.
+"""Table layouts and the rental preset.
 
 The delivered CSV files of a rental system carry seventeen data columns in a
-fixed order. The constants below are the contract every delivery is checked
+fixed order. The constants below are the layout every delivery is checked
 against, the physical-unit factors of the scaled weather columns, and the code
 dictionaries that turn integer codes into readable labels.
 """
