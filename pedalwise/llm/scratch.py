@@ -13,7 +13,8 @@ class Scratch:
     """A new folder for the intermediate tables of one job, removed when the job leaves it.
 
     A table written here cuts the lineage: what follows reads it again from the shared folder,
-    also after executors are lost.
+    also after executors are lost. The shuffle files behind it are no longer needed then;
+    Spark removes them once the JVM has collected the finished plan.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
@@ -23,6 +24,7 @@ class Scratch:
         self.tables += 1
         path = f"{self.folder}/{self.tables}"
         df.write.parquet(path)
+        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

@@ -9,7 +9,7 @@ document takes a longer prefix and demands that many more shared shingles before
 compared; the length comes from the estimated cost of its candidates.
 
 A group of copies of any size takes work in proportion to its members. First, every document
-meets only the first document that has the same shingle. Links found there join documents
+meets only one of the documents that have the same shingle. Links found there join documents
 into components, and shingles whose documents already are in one component are done. Only
 what is left, documents that share a prefix but are not connected yet, meets pair by pair.
 The components are exactly those of the full join.
@@ -38,6 +38,7 @@ FREQUENT_SHINGLES = 1 << 17
 MOST_MATCHES = 8
 #: Comparing two texts costs about as much as so many rows of the candidate join.
 COMPARISON_COST = 50
+MEETINGS = 2
 PAIRS_AT_ONCE = 128
 
 SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -231,25 +232,24 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     with Scratch(spark, "similar-groups") as scratch:
         frequent = spark.sparkContext.broadcast(frequent_shingles(documents))
         rows = prefix_rows(known, frequent)
-        shared = (rows.groupBy("shingle").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-                  .where("first_id <> last_id").drop("last_id"))
+        shared = (rows.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+                  .where("first <> last").select("shingle"))
         in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
         prefixes = scratch.keep(rows.join(shared, "shingle").withColumn("upto", F.row_number().over(in_order)))
-        met = (prefixes.where("doc_id <> first_id").groupBy(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
-               .agg(F.count("*").alias("shared"), F.max("matches").alias("matches"))
-               .where("shared >= matches").select("a", "b"))
-        links = scratch.keep(similar_pairs(scratch.keep(met), known))
-        components = connected_components(links, scratch)
 
-        # A document outside the largest component meets one member of it for each shingle, each
-        # time another one. This connects nearly all that belong together at a cost in rows.
-        rows = _unconnected(prefixes.drop("first_id"), components)
-        met = (rows.where("component <> largest").alias("row").where(_can_reach("row", "row.member"))
-               .select(F.col("member.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-        links = links.union(scratch.keep(similar_pairs(scratch.keep(met), known)))
+        # Each document meets one member of the largest component for each of its shingles: at
+        # first a single document, the same for all, and later another one for each shingle. This
+        # connects nearly all that belong together at a cost in proportion to the rows.
+        links = spark.createDataFrame([], "a long, b long")
         components = connected_components(links, scratch)
-
-        rows = scratch.keep(_unconnected(prefixes.drop("first_id"), components).drop("member"))
+        for _ in range(MEETINGS):
+            rows = _unconnected(prefixes, components)
+            met = (rows.where("component <> largest").alias("row").where(_can_reach("row", "row.member"))
+                   .select(F.col("member.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
+            links = links.union(scratch.keep(similar_pairs(scratch.keep(met), known)))
+            components = connected_components(links, scratch)
+
+        rows = scratch.keep(_unconnected(prefixes, components).drop("member"))
         links = links.union(scratch.keep(similar_pairs(scratch.keep(_open_pairs(rows)), known)))
         components = connected_components(links, scratch)
         sizes = documents.select("doc_id", "text").mapInArrow(_set_sizes, "doc_id long, n_shingles long")
