@@ -65,9 +65,13 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def rolling_sums(data: np.ndarray) -> np.ndarray:
-    """Prefix sums from which ``span_hashes`` takes the hash of any span of the bytes."""
+    """Prefix sums from which ``span_hashes`` takes the hash of any span of the bytes or code points."""
     size = 1 << max(len(data), GROUP_BYTES).bit_length()
-    value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))[data] * _powers(size)[0][:len(data)]
+    if data.dtype == np.uint8:
+        value = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))[data]
+    else:
+        value = mix((data.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
+    value *= _powers(size)[0][:len(data)]
     return np.concatenate((np.zeros(1, np.uint64), np.cumsum(value, dtype=np.uint64)))
 
 
@@ -80,3 +84,9 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 def text_of(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of the text that holds each position."""
     return np.searchsorted(bounds, positions, "right") - 1
+
+
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of the given spans, one span after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)
