@@ -1,13 +1,14 @@
 """Score texts for toxicity and point to the offending words.
 
-A linear-chain conditional random field tags every word as clean or toxic. Each word weighs
-in with evidence learned for it, neighbouring tags with how often they follow each other;
+A linear-chain conditional random field tags every word as clean or toxic. A word and its
+beginnings weigh in with evidence learned for them, so that compounds and inflected forms
+count too, and neighbouring tags with how often they follow each other;
 the forward-backward algorithm turns both into a probability for every word. A document's
 score comes from its most suspicious word and from the number of toxic words to expect.
 
 Labels exist for whole documents only. Words are therefore labelled first: in a toxic
-document, those that toxic documents use far more often than clean ones are toxic, and every
-other word is clean.
+document, those with a piece that toxic documents use far more often than clean ones are
+toxic, and every other word is clean.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pedalwise.llm.words import Words, find_words
 
 #: Training takes at most so many labelled documents of each class, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 1500
-#: A word is labelled toxic when its log odds for toxic documents surely reach this: so many
-#: standard errors below the estimate, which keeps out words that are merely rare.
+#: Besides the whole word, its beginnings of these lengths are evidence.
+BEGINNINGS = (8, 7, 6, 5)
+#: A word is labelled toxic when the log odds of one of its pieces for toxic documents surely reach
+#: this: so many standard errors below the estimate, which keeps out what is merely rare.
 TOXIC_LOG_ODDS, STANDARD_ERRORS = 1.1, 2.5
 ROUNDS = 15
 #: Tag chains are cut after so many words, and at the end of each text.
@@ -35,11 +38,11 @@ REJECT_AT = 0.7
 
 
 class Tagger(NamedTuple):
-    """A trained field: evidence by word, evidence for all other words, links between tags."""
+    """A trained field: evidence by piece of a word, evidence for any word, links between tags."""
 
-    known: np.ndarray  #: hashes of the words with evidence of their own, ascending
+    known: np.ndarray  #: hashes of the pieces with evidence of their own, ascending
     weight: np.ndarray
-    other: float
+    any_word: float
     links: np.ndarray  #: 2 x 2, from tag to tag
     document: np.ndarray  #: constant, weight of the highest word, weight of the expected number
 
@@ -49,8 +52,14 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    return span_hashes(rolling_sums(words.points), words.start, words.end).view(np.int64)
+def word_pieces(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """For every distinct word the hashes of the word and its beginnings, 0 where it is too
+    short for one, and for every word the number of its distinct word."""
+    sums = rolling_sums(words.points)
+    whole, first, same = np.unique(span_hashes(sums, words.start, words.end), return_index=True, return_inverse=True)
+    start, end = words.start[first], words.end[first]
+    pieces = [whole] + [np.where(end - start > n, span_hashes(sums, start, np.minimum(start + n, end)), np.uint64(0)) for n in BEGINNINGS]
+    return np.stack(pieces, 1).view(np.int64), same
 
 
 def chains(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,43 +111,52 @@ def learn(texts: pa.Table) -> Tagger:
     found, label, seen = [], np.array(texts.column("toxic").to_pylist(), float), 0
     for batch, data, bounds in text_groups(iter(texts.to_batches())):
         words = find_words(data, bounds)
-        found.append((word_hashes(words), words.text + seen))
+        pieces, same = word_pieces(words)
+        found.append((pieces[same], words.text + seen))
         seen += len(batch)
-    word, text = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+    pieces, text = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros((0, 1), np.int64), np.zeros(0, np.int64))
 
-    known, at = np.unique(word, return_inverse=True)
-    in_text = np.unique(at * max(seen, 1) + text)
-    in_toxic = np.bincount(in_text // max(seen, 1), label[in_text % max(seen, 1)], minlength=len(known)) if seen else np.zeros(0)
-    in_all = np.bincount(in_text // max(seen, 1), minlength=len(known))
+    # In how many toxic and clean documents each piece is, and what that says about its words.
+    known, at = np.unique(pieces, return_inverse=True)
+    at = at.reshape(pieces.shape)
+    in_text = np.unique(at * max(seen, 1) + text[:, None])
+    piece, of = in_text // max(seen, 1), in_text % max(seen, 1)
     share = (label.sum() + 1) / (len(label) + 2)
-    toxic_texts, clean_texts = in_toxic + share, in_all - in_toxic + 1 - share
+    toxic_texts = np.bincount(piece, label[of], minlength=len(known)) + share
+    clean_texts = np.bincount(piece, 1 - label[of], minlength=len(known)) + 1 - share
     odds = np.log(toxic_texts / clean_texts) - np.log(share / (1 - share))
-    surely = odds - STANDARD_ERRORS * np.sqrt(1 / toxic_texts + 1 / clean_texts)
-    tag = ((surely[at] >= TOXIC_LOG_ODDS) & (label[text] == 1)).astype(float)
+    surely = np.where(known != 0, odds - STANDARD_ERRORS * np.sqrt(1 / toxic_texts + 1 / clean_texts), -np.inf)
+    tag = ((surely[at].max(1, initial=-np.inf) >= TOXIC_LOG_ODDS) & (label[text] == 1)).astype(float)
 
-    own = np.flatnonzero(np.bincount(at, minlength=len(known)) >= 3)
+    own = np.flatnonzero((np.bincount(at.ravel(), minlength=len(known)) >= 3) & (known != 0))
     place = np.full(len(known), len(own))
     place[own] = np.arange(len(own))
-    feature = place[at]
+    feature, width = place[at], pieces.shape[1]
     start, length = chains(text)
     inside = np.ones(len(text), bool)
     inside[start] = False
     later = np.flatnonzero(inside)
     true_pairs = np.bincount((2 * tag[later - 1] + tag[later]).astype(int), minlength=4).reshape(2, 2)
-    many, tagged = np.bincount(feature, minlength=len(own) + 1), np.bincount(feature, tag, minlength=len(own) + 1)
-    weight, links = np.log((tagged + 0.05) / (many - tagged + 1)), np.zeros((2, 2))
-    for _ in range(ROUNDS if len(word) else 0):
-        toxic, pairs = marginals(weight[feature], links, start, length)
-        weight += 4 * (np.bincount(feature, tag - toxic, minlength=len(weight)) - 0.02 * weight) / (many + 1)
+
+    def by_piece(value: np.ndarray) -> np.ndarray:
+        return np.bincount(feature.ravel(), np.repeat(value, width), minlength=len(own) + 1)[:-1]
+
+    many, tagged = by_piece(np.ones(len(text))), by_piece(tag)
+    any_word, links = np.log((tag.sum() + 0.05) / (len(tag) - tag.sum() + 1)), np.zeros((2, 2))
+    weight = np.append((np.log((tagged + 0.05) / (many - tagged + 1)) - any_word) / width, 0.0)
+    for _ in range(ROUNDS if len(text) else 0):
+        toxic, pairs = marginals(any_word + weight[feature].sum(1), links, start, length)
+        weight[:-1] += (by_piece(tag - toxic) - 0.02 * weight[:-1]) / (many + 1)
+        any_word += (tag - toxic).mean()
         links += (true_pairs - pairs) / max(len(later), 1)
 
-    toxic, _ = marginals(weight[feature], links, start, length)
+    toxic, _ = marginals(any_word + weight[feature].sum(1), links, start, length)
     features, document = document_features(toxic, text, len(label)), np.zeros(3)
     for _ in range(25 if len(label) else 0):
         p = 1 / (1 + np.exp(-features @ document))
         slope = features.T @ (label - p) - 0.01 * document
         document += np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(3), slope)
-    return Tagger(known[own], weight[:-1], weight[-1], links, document)
+    return Tagger(known[own], weight[:-1], float(any_word), links, document)
 
 
 def learn_from(documents: DataFrame, labels: DataFrame) -> Tagger:
@@ -165,10 +183,10 @@ def score_texts(documents: DataFrame, tagger: Tagger) -> DataFrame:
         field = shared.value
         for batch, data, bounds in text_groups(batches):
             words = find_words(data, bounds)
-            hashes = word_hashes(words)
-            at = np.minimum(np.searchsorted(field.known, hashes), max(len(field.known) - 1, 0))
-            evidence = np.where(field.known[at] == hashes, field.weight[at], field.other) if len(field.known) else np.zeros(len(hashes))
-            toxic, _ = marginals(evidence, field.links, *chains(words.text))
+            pieces, same = word_pieces(words)
+            at = np.minimum(np.searchsorted(field.known, pieces), max(len(field.known) - 1, 0))
+            weight = np.where(field.known[at] == pieces, field.weight[at], 0.0) if len(field.known) else np.zeros(pieces.shape)
+            toxic, _ = marginals(field.any_word + weight.sum(1)[same], field.links, *chains(words.text))
             score = 1 / (1 + np.exp(-document_features(toxic, words.text, len(batch)) @ field.document))
             bad = np.flatnonzero(toxic >= 0.5)
             begin = words.bounds[words.text[bad]]
