@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalwise.llm.text_bytes import ragged, text_groups
 
@@ -185,7 +186,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             upto = np.concatenate(([0], np.cumsum(keep)))[ends]
             yield pa.RecordBatch.from_arrays([*batch.columns, _binary(text[keep], upto, pa.string())], [*batch.schema.names, "text"])
 
-    return encoded.mapInArrow(rows, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(rows, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,13 +15,13 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     merged nodes, so that the graph shrinks by at least half and no group is ever gathered.
     """
     links = scratch.keep(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    nodes = links.select(F.col("a").alias("id")).union(links.select("b")).distinct()
-    found = nodes.select("id", F.col("id").alias("component"))
-    while not links.isEmpty():
+    found = None
+    while found is None or not links.isEmpty():
         both = links.union(links.select("b", "a"))
         merged = scratch.keep(both.groupBy(F.col("a").alias("node")).agg(F.least("a", F.min("b")).alias("into")))
-        found = scratch.keep(found.join(merged, F.col("component") == F.col("node"), "left")
-                             .select("id", F.coalesce("into", "component").alias("component")))
+        found = merged.toDF("id", "component") if found is None else scratch.keep(
+            found.join(merged, F.col("component") == F.col("node"), "left")
+            .select("id", F.coalesce("into", "component").alias("component")))
         links = scratch.keep(
             links.join(merged, F.col("a") == F.col("node")).select(F.col("into").alias("a"), "b")
             .join(merged, F.col("b") == F.col("node")).select("a", F.col("into").alias("b"))

@@ -20,9 +20,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark, self.folder, self.tables = spark, work_dir(spark, purpose), 0
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, lasting: bool = False) -> DataFrame:
+        """Write a table and read it back. A lasting one stays, for results that still read it."""
         self.tables += 1
-        path = f"{self.folder}/{self.tables}"
+        path = work_dir(self.spark, "result") if lasting else f"{self.folder}/{self.tables}"
         df.write.parquet(path)
         self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)

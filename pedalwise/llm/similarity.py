@@ -241,7 +241,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         # first a single document, the same for all, and later another one for each shingle. This
         # connects nearly all that belong together at a cost in proportion to the rows.
         links = spark.createDataFrame([], "a long, b long")
-        components = connected_components(links, scratch)
+        components = spark.createDataFrame([], "id long, component long")
         for _ in range(MEETINGS):
             rows = _unconnected(prefixes, components)
             met = (rows.where("component <> largest").alias("row").where(_can_reach("row", "row.member"))

@@ -169,6 +169,16 @@ def learn_from(documents: DataFrame, labels: DataFrame) -> Tagger:
     return learn(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow())
 
 
+def score_group(field: Tagger, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:
+    """The scores of some texts, their words, and the probability of each word to be toxic."""
+    words = find_words(data, bounds)
+    pieces, same = word_pieces(words)
+    at = np.minimum(np.searchsorted(field.known, pieces), max(len(field.known) - 1, 0))
+    weight = np.where(field.known[at] == pieces, field.weight[at], 0.0) if len(field.known) else np.zeros(pieces.shape)
+    toxic, _ = marginals(field.any_word + weight.sum(1)[same], field.links, *chains(words.text))
+    return 1 / (1 + np.exp(-document_features(toxic, words.text, len(bounds) - 1) @ field.document)), words, toxic
+
+
 def score_texts(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Per document row: doc_id, score from 0 to 1 and spans, the toxic words with start and end
     (in characters) and probability.
@@ -180,14 +190,8 @@ def score_texts(documents: DataFrame, tagger: Tagger) -> DataFrame:
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("probability", pa.float64())]))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field = shared.value
         for batch, data, bounds in text_groups(batches):
-            words = find_words(data, bounds)
-            pieces, same = word_pieces(words)
-            at = np.minimum(np.searchsorted(field.known, pieces), max(len(field.known) - 1, 0))
-            weight = np.where(field.known[at] == pieces, field.weight[at], 0.0) if len(field.known) else np.zeros(pieces.shape)
-            toxic, _ = marginals(field.any_word + weight.sum(1)[same], field.links, *chains(words.text))
-            score = 1 / (1 + np.exp(-document_features(toxic, words.text, len(batch)) @ field.document))
+            score, words, toxic = score_group(shared.value, data, bounds)
             bad = np.flatnonzero(toxic >= 0.5)
             begin = words.bounds[words.text[bad]]
             spans = pa.StructArray.from_arrays([pa.array((words.start[bad] - begin).astype(np.int32)),
@@ -200,6 +204,19 @@ def score_texts(documents: DataFrame, tagger: Tagger) -> DataFrame:
         rows, "doc_id long, score double, spans array<struct<start: int, end: int, probability: double>>")
 
 
+def keep_clean(documents: DataFrame, tagger: Tagger, reject_at: float = REJECT_AT) -> DataFrame:
+    """The documents, with all their columns, that score below the limit."""
+    texts = documents.select("text", F.struct("*").alias("document"))
+    shared = documents.sparkSession.sparkContext.broadcast(tagger)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, bounds in text_groups(batches):
+            score, *_ = score_group(shared.value, data, bounds)
+            yield batch.filter(pa.array(score < reject_at))
+
+    return texts.mapInArrow(rows, texts.schema).select("document.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, with the words that it rests on."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
