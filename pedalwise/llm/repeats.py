@@ -70,12 +70,20 @@ def string_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def repeated(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Whether each string has an equal one at an earlier position: smaller doc, or same doc and smaller place."""
-    rank = string_ranks(data, starts)
+    out = np.zeros(len(starts), bool)
+    # A string whose hash is unique has no match, so only the bytes of the others are put in order.
+    _, same, count = np.unique(span_hashes(rolling_sums(data), starts, starts + MATCH_BYTES), return_inverse=True, return_counts=True)
+    own = np.flatnonzero(count[same] > 1)
+    if not len(own):
+        return out
+    starts, doc, place = starts[own], doc[own], place[own]
+    cover = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + MATCH_BYTES, minlength=len(data) + 1)
+    used = np.cumsum(cover)[:-1] > 0
+    rank = string_ranks(data[used], (np.cumsum(used) - 1)[starts])
     order = np.lexsort((place, doc, rank))
     rank, doc, place = rank[order], doc[order], place[order]
     first = np.maximum.accumulate(np.where(np.concatenate(([True], rank[1:] != rank[:-1])), np.arange(len(rank)), 0))
-    out = np.zeros(len(starts), bool)
-    out[order] = (doc != doc[first]) | (place != place[first])
+    out[own[order]] = (doc != doc[first]) | (place != place[first])
     return out
 
 
@@ -115,21 +123,20 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
             if not len(starts):
                 continue
             text = text_of(starts, bounds)
-            # Only bytes of these strings are ordered; each string stays in one piece.
-            cover = np.zeros(len(data) + 1, np.int32)
-            np.add.at(cover, starts, 1)
-            np.add.at(cover, starts + MATCH_BYTES, -1)
-            used = np.cumsum(cover)[:-1] > 0
-            gone = repeated(data[used], np.cumsum(used)[starts] - 1, ids[text], starts - bounds[text])
+            gone = repeated(data, starts, ids[text], starts - bounds[text])
             opens = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))))
             many = np.diff(np.append(opens, len(starts)))
             known = np.logical_and.reduceat(gone, opens)
+            # What is known to repeat needs no comparison, so its runs join up and go anywhere.
+            joins = known[1:] & known[:-1] & (starts[opens][1:] == starts[opens][:-1] + many[:-1])
+            kept = np.flatnonzero(np.concatenate(([True], ~joins)))
+            opens, many, known = opens[kept], np.add.reduceat(many, kept), known[kept]
             first, length = starts[opens], many + MATCH_BYTES - 1
             sent = np.where(known, 0, length)
             upto = np.concatenate(([0], np.cumsum(sent))).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(upto), pa.py_buffer(data[ragged(first, sent)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[anchor[opens]]), pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
+                [pa.array(np.where(known, ids[text[opens]], hashes[anchor[opens]])), pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
                 ["anchor", "doc_id", "start", "many", "bytes"])
 
     def compare(rows: pa.Table) -> pa.Table:

@@ -25,6 +25,7 @@ class Scratch:
         self.tables += 1
         path = work_dir(self.spark, "result") if lasting else f"{self.folder}/{self.tables}"
         df.write.parquet(path)
+        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()  # its last event still holds the plan
         self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 

@@ -87,7 +87,7 @@ def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
     for _, data, bounds in text_groups(batches):
         waiting.append(shingle_sets(data, bounds)[0])
-        if sum(map(len, waiting)) > 4_000_000:
+        if sum(map(len, waiting)) > 2_000_000:
             yield counted()
     if waiting:
         yield counted()

@@ -1,6 +1,6 @@
 """Work on the UTF-8 bytes of many texts at once with numpy, inside Arrow tasks.
 
-Texts arrive as Arrow columns. Batches are cut into groups of a few megabytes, so that memory
+Texts arrive as Arrow columns. Batches are cut into groups of about a megabyte, so that memory
 stays the same whatever a batch holds; only a single text longer than that takes more.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-GROUP_BYTES = 2 << 20
+GROUP_BYTES = 1 << 20
 
 
 def text_groups(batches: Iterator[pa.RecordBatch], column: str = "text",
