@@ -19,11 +19,12 @@ def exact_mean(col: Column | str, digits: int = 6) -> Column:
     Floating-point sums depend on the order in which partitions are combined,
     so a plain ``avg`` can differ in its last bits between runs with different
     partitioning. The measures carry at most six decimals, so summing them as
-    integers of 10**-digits units is exact, associative and overflow-safe in a
-    bigint, and the mean is the same whatever the partition layout.
-    Null when the column has no non-null value.
+    decimal integers of 10**-digits units is exact and associative, and the mean is
+    the same whatever the partition layout. The sum has 28 digits, enough for any
+    number of rows. NaN and infinite values count as missing; the mean is null when
+    nothing is left.
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = 10 ** digits
-    fixed_sum = F.sum(F.round(c * F.lit(scale)).cast("bigint")).cast("double")
-    return F.try_divide(F.try_divide(fixed_sum, F.count(c).cast("double")), F.lit(float(scale)))
+    fixed = F.round(c * F.lit(scale)).try_cast("decimal(18,0)")
+    return F.try_divide(F.try_divide(F.sum(fixed).cast("double"), F.count(fixed).cast("double")), F.lit(float(scale)))

@@ -92,7 +92,7 @@ def measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Peak-hour and weekend rows with their share of all rows."""
-    return quality.flag_counts(stages(spark, data_dir).full)
+    return quality.flag_counts(stages(spark, data_dir, []).full)
 
 
 def full_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: kept rows with incomplete or inconsistent counts."""
-    return quality.count_consistency_report(stages(spark, data_dir).full)
+    return quality.count_consistency_report(stages(spark, data_dir, ["cnt", "casual", "registered"]).full)
 
 
 def unknown_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +137,12 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per weather description, most frequent first."""
-    return reports.weather_counts(stages(spark, data_dir).full)
+    return reports.weather_counts(stages(spark, data_dir, []).full)
 
 
 def season_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per season label, most frequent first."""
-    return reports.season_counts(stages(spark, data_dir).full)
+    return reports.season_counts(stages(spark, data_dir, []).full)
 
 
 def describe_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,12 +157,12 @@ def describe_hourly_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of rentals per system-day."""
-    return reports.describe_daily(stages(spark, data_dir).daily)
+    return reports.describe_daily(stages(spark, data_dir, ["cnt"]).daily)
 
 
 def describe_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Descriptive statistics of rentals per system-week."""
-    return reports.describe_weekly(stages(spark, data_dir).weekly)
+    return reports.describe_weekly(stages(spark, data_dir, ["cnt"]).weekly)
 
 
 def first_days_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,97 +172,97 @@ def first_days_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_by_day_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rentals per hourly row for each day name."""
-    return reports.mean_by_day_name(stages(spark, data_dir).full)
+    return reports.mean_by_day_name(stages(spark, data_dir, ["cnt"]).full)
 
 
 def top_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five busiest hours of the day."""
-    return reports.top_hours(stages(spark, data_dir).full)
+    return reports.top_hours(stages(spark, data_dir, ["cnt"]).full)
 
 
 def rentals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rentals for each hour of the day."""
-    return reports.rentals_by_hour(stages(spark, data_dir).full)
+    return reports.rentals_by_hour(stages(spark, data_dir, ["cnt"]).full)
 
 
 def busiest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day with the most rentals over all systems."""
-    return reports.busiest_day(stages(spark, data_dir).daily)
+    return reports.busiest_day(stages(spark, data_dir, ["cnt"]).daily)
 
 
 def quietest_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day with the fewest rentals over all systems."""
-    return reports.quietest_day(stages(spark, data_dir).daily)
+    return reports.quietest_day(stages(spark, data_dir, ["cnt"]).daily)
 
 
 def busiest_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week with the most rentals over all systems."""
-    return reports.busiest_week(stages(spark, data_dir).weekly)
+    return reports.busiest_week(stages(spark, data_dir, ["cnt"]).weekly)
 
 
 def user_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Casual and registered rentals and their shares."""
-    return reports.user_mix(stages(spark, data_dir).full)
+    return reports.user_mix(stages(spark, data_dir, ["cnt", "casual", "registered"]).full)
 
 
 def peak_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals inside and outside peak hours."""
-    return reports.peak_share(stages(spark, data_dir).full)
+    return reports.peak_share(stages(spark, data_dir, ["cnt"]).full)
 
 
 def weekend_vs_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean day totals on weekend days against weekdays."""
-    return reports.weekend_vs_weekday(stages(spark, data_dir).full)
+    return reports.weekend_vs_weekday(stages(spark, data_dir, ["cnt"]).full)
 
 
 def season_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals per season with their share of all rentals."""
-    return reports.season_share(stages(spark, data_dir).full)
+    return reports.season_share(stages(spark, data_dir, ["cnt"]).full)
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rentals and mean temperature."""
-    return reports.dashboard_kpis(stages(spark, data_dir).full)
+    return reports.dashboard_kpis(stages(spark, data_dir, ["cnt", "temp"]).full)
 
 
 def rentals_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekend against weekday rental totals."""
-    return reports.rentals_by_day_type(stages(spark, data_dir).full)
+    return reports.rentals_by_day_type(stages(spark, data_dir, ["cnt"]).full)
 
 
 def rentals_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals per system with its code and city."""
-    return reports.rentals_by_city(stages(spark, data_dir).full, side_table(spark, data_dir, "systems"))
+    return reports.rentals_by_city(stages(spark, data_dir, ["cnt"]).full, side_table(spark, data_dir, "systems"))
 
 
 def busiest_day_per_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, the day with the most rentals."""
-    return reports.busiest_day_per_system(stages(spark, data_dir).daily)
+    return reports.busiest_day_per_system(stages(spark, data_dir, ["cnt"]).daily)
 
 
 def top_hours_per_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, the five busiest hours of the day."""
-    return reports.top_hours_per_system(stages(spark, data_dir).full)
+    return reports.top_hours_per_system(stages(spark, data_dir, ["cnt"]).full)
 
 
 def user_mix_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, casual and registered rentals and their shares."""
-    return reports.user_mix_by_system(stages(spark, data_dir).full)
+    return reports.user_mix_by_system(stages(spark, data_dir, ["cnt", "casual", "registered"]).full)
 
 
 def season_share_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, rentals per season and their share."""
-    return reports.season_share_by_system(stages(spark, data_dir).full)
+    return reports.season_share_by_system(stages(spark, data_dir, ["cnt"]).full)
 
 
 def peak_share_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, rentals inside and outside peak hours."""
-    return reports.peak_share_by_system(stages(spark, data_dir).full)
+    return reports.peak_share_by_system(stages(spark, data_dir, ["cnt"]).full)
 
 
 def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rentals by weekday and hour."""
-    return reports.hour_weekday_heatmap(stages(spark, data_dir).full)
+    return reports.hour_weekday_heatmap(stages(spark, data_dir, ["cnt"]).full)
 
 
 def weather_rental_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -282,7 +282,7 @@ def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, growth of rentals between the two years."""
-    return reports.yearly_growth(stages(spark, data_dir).full)
+    return reports.yearly_growth(stages(spark, data_dir, ["cnt"]).full)
 
 
 def monthly_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,12 +292,12 @@ def monthly_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, the ten busiest stations."""
-    return reports.top_stations(stages(spark, data_dir).full, side_table(spark, data_dir, "stations"))
+    return reports.top_stations(stages(spark, data_dir, ["cnt"]).full, side_table(spark, data_dir, "stations"))
 
 
 def rolling_7day_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing seven-day rentals per system and day."""
-    return reports.rolling_7day_rentals(stages(spark, data_dir).daily)
+    return reports.rolling_7day_rentals(stages(spark, data_dir, ["cnt"]).daily)
 
 
 def approx_daily_median_by_system(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -412,11 +412,10 @@ def rentals_by_city(full: DataFrame, systems: DataFrame) -> DataFrame:
     """
     per_system = full.groupBy("system_id").agg(F.sum("cnt").alias("_s"))
     per_system = per_system.withColumn("_all", F.sum("_s").over(Window.partitionBy()))
-    # ``systems`` is a fixed dimension of a few dozen rows, so broadcasting it is safe.
-    dims = F.broadcast(systems.select("system_id", "system_code", "city"))
-    joined = dims.join(per_system, "system_id", "left")
-    base = F.max("_all").over(Window.partitionBy())
-    return joined.select(
+    dims = systems.select("system_id", "system_code", "city", F.lit(True).alias("_listed"))
+    joined = dims.join(per_system, "system_id", "full").withColumn("_base", F.max("_all").over(Window.partitionBy()))
+    base = F.col("_base")
+    return joined.where("_listed").select(
         "system_id", "system_code", "city",
         F.coalesce("_s", F.lit(0)).cast("bigint").alias("total_rentals"),
         _pct(F.coalesce("_s", F.lit(0)), base).alias("pct"),

@@ -55,7 +55,7 @@ def pending_batches(spark: SparkSession, root: str, feed_files: DataFrame,
 
 
 def _text(ts):
-    return F.date_format(ts, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    return ts.cast("string")
 
 
 def run_batch(spark: SparkSession, root: str, hourly_counts: DataFrame, feed_files: DataFrame,

@@ -11,8 +11,10 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
+from pedalwise.schema import CODE_COLUMNS, DEDUPE_KEY, DELIVERY_ORDER
 from pedalwise.sources.tables import read_deliveries, read_table
 
 
@@ -60,8 +62,19 @@ class HourlyStages:
         return rollups.weekly_summary(self.full)
 
 
-def stages(spark: SparkSession, data_dir: str) -> HourlyStages:
-    return HourlyStages.from_folder(spark, data_dir)
+def stages(spark: SparkSession, data_dir: str, uses: list[str] | None = None) -> HourlyStages:
+    """The stages over a data folder.
+
+    Keep-first carries whole rows through its shuffle. A report names in ``uses`` the counts and
+    measures that it needs; all others then read as null, so the scan leaves them out.
+    """
+    found = HourlyStages.from_folder(spark, data_dir)
+    if uses is None:
+        return found
+    needed = {*DEDUPE_KEY, *DELIVERY_ORDER, *CODE_COLUMNS, "system_id", *uses}
+    rows = found.hourly_counts
+    nulls = {f.name: F.lit(None).cast(f.dataType) for f in rows.schema if f.name not in needed}
+    return HourlyStages(rows.withColumns(nulls), found.feed_files)
 
 
 def side_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -23,10 +23,14 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "pedalwise", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "pedalwise", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    builder = SparkSession.builder.master(master).appName(app_name)
-    conf = {**RECOMMENDED_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}
+    """A session with the recommended settings; master and shuffle partitions stay as the cluster sets them."""
+    builder = SparkSession.builder.appName(app_name)
+    builder = builder.master(master) if master else builder
+    conf = {**RECOMMENDED_CONF, **(extra or {})}
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     for k, v in conf.items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -35,7 +39,7 @@ def build_session(master: str = "local[*]", app_name: str = "pedalwise", shuffle
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a fresh local folder only when unset."""
+    """The session's shared checkpoint folder; in local mode a fresh local folder when it is unset."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
@@ -43,6 +47,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="pedalwise-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +70,9 @@ def commit_versions(spark: SparkSession, root: str, entries: list[tuple[str, str
 def commits(spark: SparkSession, root: str) -> DataFrame:
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{root}/_commits")
-    except Exception:  # no commit yet: an empty store
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
 

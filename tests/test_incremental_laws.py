@@ -85,7 +85,7 @@ def test_streaming_ingest_survives_failure_and_restart(spark, data_root):
     years = [r.y for r in hourly_counts.select(F.year("received_at").alias("y")).distinct().orderBy("y").collect()]
     for y in years:
         hourly_counts.where(F.year("received_at") == y).coalesce(1).write.parquet(f"{inbox}/y={y}")
-    stream = ingest.read_delivery_stream(spark, inbox)
+    stream = ingest.read_delivery_stream(spark, inbox, max_files_per_trigger=1)
     failed = []
 
     def fail_second(batch_id):
@@ -93,11 +93,11 @@ def test_streaming_ingest_survives_failure_and_restart(spark, data_root):
             failed.append(batch_id)
             raise RuntimeError("made-up failure for the restart check")
 
-    q = ingest.start_hourly_ingest(spark, stream, feed_files, f"{base}/store", f"{base}/ckpt", True,
+    q = ingest.start_hourly_ingest(spark, stream, lambda: feed_files, f"{base}/store", f"{base}/ckpt", True,
                                    on_batch=fail_second)
     with pytest.raises(Exception):
         q.awaitTermination()
-    ingest.start_hourly_ingest(spark, stream, feed_files, f"{base}/store", f"{base}/ckpt", True).awaitTermination()
+    ingest.start_hourly_ingest(spark, stream, lambda: feed_files, f"{base}/store", f"{base}/ckpt", True).awaitTermination()
     _same(store.read_current(spark, f"{base}/store", "full"), full.full)
     _same(store.read_current(spark, f"{base}/store", "daily"), full.daily)
     _same(store.read_current(spark, f"{base}/store", "weekly"), full.weekly)
