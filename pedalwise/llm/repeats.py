@@ -109,6 +109,7 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     counts = (documents.select("text").mapInArrow(_count_anchors, "anchor long, count long")
               .groupBy("anchor").agg(F.sum("count").alias("count")).where("count > 1"))
     counts = scratch.keep(counts)
+    scratch.release()
     groups = math.ceil((counts.agg(F.sum("count")).first()[0] or 0) / STRINGS_PER_GROUP) or 1
     shared = documents.sparkSession.sparkContext.broadcast(build_filter(counts.select("anchor")))
 

@@ -13,8 +13,8 @@ class Scratch:
     """A new folder for the intermediate tables of one job, removed when the job leaves it.
 
     A table written here cuts the lineage: what follows reads it again from the shared folder,
-    also after executors are lost. The shuffle files behind it are no longer needed then;
-    Spark removes them once the JVM has collected the finished plan.
+    also after executors are lost. The shuffle files behind it are no longer needed then, and
+    ``release`` frees their disk space.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
@@ -25,10 +25,14 @@ class Scratch:
         self.tables += 1
         path = work_dir(self.spark, "result") if lasting else f"{self.folder}/{self.tables}"
         df.write.parquet(path)
-        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()  # its last event still holds the plan
-        self.spark._jvm.System.gc()
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def release(self) -> None:
+        """Let Spark remove the shuffle files of finished steps, which it does once their plans are collected."""
+        self.spark.range(1).count()  # the listeners hold on to the last plan until another one has ended
+        self.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        self.spark._jvm.System.gc()
+
     def __enter__(self) -> Scratch:
         return self
 

@@ -236,6 +236,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
                   .where("first <> last").select("shingle"))
         in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
         prefixes = scratch.keep(rows.join(shared, "shingle").withColumn("upto", F.row_number().over(in_order)))
+        scratch.release()
 
         # Each document meets one member of the largest component for each of its shingles: at
         # first a single document, the same for all, and later another one for each shingle. This
@@ -246,8 +247,11 @@ def similar_groups(documents: DataFrame) -> DataFrame:
             rows = _unconnected(prefixes, components)
             met = (rows.where("component <> largest").alias("row").where(_can_reach("row", "row.member"))
                    .select(F.col("member.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
-            links = links.union(scratch.keep(similar_pairs(scratch.keep(met), known)))
+            met = scratch.keep(met)
+            scratch.release()
+            links = links.union(scratch.keep(similar_pairs(met, known)))
             components = connected_components(links, scratch)
+            scratch.release()
 
         rows = scratch.keep(_unconnected(prefixes, components).drop("member"))
         links = links.union(scratch.keep(similar_pairs(scratch.keep(_open_pairs(rows)), known)))
