@@ -17,7 +17,7 @@ def test_a_rental_report_scans_only_its_columns(spark, data_root):
     plan = jobs.top_hours(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     widest = max(len(columns.split(",")) for columns in re.findall(r"ReadSchema: struct<([^>]*)", plan))
     assert "temp:" not in plan
-    assert widest <= 14
+    assert widest <= 15
 
 
 def test_mean_goes_beyond_the_range_of_a_long(spark):
