@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from pedalwise.llm.bloom import build_filter, may_contain
 from pedalwise.llm.scratch import Scratch
-from pedalwise.llm.text_bytes import ragged, rolling_sums, runs, span_hashes, text_groups, text_of
+from pedalwise.llm.text_bytes import ragged, rolling_sums, runs, span_hashes, text_groups, text_of, window_hashes
 
 MATCH_BYTES = 100
 ANCHOR_BYTES = 40
+#: Anchors are counted in groups of texts that fit into a processor's cache.
+COUNTED_BYTES = 1 << 18
 #: So many strings, each of about 130 bytes, are ordered together.
 STRINGS_PER_GROUP = 20_000
 
@@ -39,10 +41,9 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     starts = ragged(bounds[:-1], np.maximum(np.diff(bounds) - MATCH_BYTES + 1, 0))
     if not len(starts):
         return starts, starts, np.zeros(0, np.int64)
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = span_hashes(rolling_sums(data), at, at + ANCHOR_BYTES)
+    hashes = window_hashes(rolling_sums(data), ANCHOR_BYTES)
     # The lower half holds the place, so that the least key also tells where it is, the first of equals.
-    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | at.astype(np.uint64)
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     reach, wanted = 1, MATCH_BYTES - ANCHOR_BYTES + 1
     while reach < wanted:
         step = min(reach, wanted - reach)
@@ -71,15 +72,20 @@ def string_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 def repeated(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Whether each string has an equal one at an earlier position: smaller doc, or same doc and smaller place."""
     out = np.zeros(len(starts), bool)
-    # A string whose hash is unique has no match, so only the bytes of the others are put in order.
+    # A string whose hash is unique has no match. Of the others, one for each hash is put in order.
     _, same, count = np.unique(span_hashes(rolling_sums(data), starts, starts + MATCH_BYTES), return_inverse=True, return_counts=True)
     own = np.flatnonzero(count[same] > 1)
     if not len(own):
         return out
-    starts, doc, place = starts[own], doc[own], place[own]
-    cover = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + MATCH_BYTES, minlength=len(data) + 1)
+    first = np.zeros(len(count), np.int64)
+    first[same[::-1]] = np.arange(len(starts))[::-1]
+    shown = np.sort(first[count > 1])
+    at = starts[shown]
+    cover = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + MATCH_BYTES, minlength=len(data) + 1)
     used = np.cumsum(cover)[:-1] > 0
-    rank = string_ranks(data[used], (np.cumsum(used) - 1)[starts])
+    rank_of = np.zeros(len(count), np.int64)
+    rank_of[same[shown]] = string_ranks(data[used], (np.cumsum(used) - 1)[at])
+    rank, doc, place = rank_of[same[own]], doc[own], place[own]
     order = np.lexsort((place, doc, rank))
     rank, doc, place = rank[order], doc[order], place[order]
     first = np.maximum.accumulate(np.where(np.concatenate(([True], rank[1:] != rank[:-1])), np.arange(len(rank)), 0))
@@ -88,7 +94,7 @@ def repeated(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.nd
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, data, bounds in text_groups(batches):
+    for _, data, bounds in text_groups(batches, group_bytes=COUNTED_BYTES):
         _, anchor, hashes = find_anchors(data, bounds)
         found, count = np.unique(hashes[np.unique(anchor)], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["anchor", "count"])

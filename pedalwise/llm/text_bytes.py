@@ -47,9 +47,12 @@ def runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly (the finaliser of splitmix64)."""
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= np.uint64(0xBF58476D1CE4E5B9)
+    x ^= x >> np.uint64(27)
+    x *= np.uint64(0x94D049BB133111EB)
+    x ^= x >> np.uint64(31)
+    return x
 
 
 BASE = 0x9E3779B97F4A7C15
@@ -81,6 +84,15 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(size)[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def window_hashes(sums: np.ndarray, width: int) -> np.ndarray:
+    """What ``span_hashes`` gives for the spans of one width at every position."""
+    size = 1 << max(len(sums) - 1, GROUP_BYTES).bit_length()
+    hashes = sums[width:] - sums[:-width]
+    hashes *= _powers(size)[1][:len(hashes)]
+    hashes += np.uint64(width)
+    return mix(hashes)
+
+
 def text_of(positions: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The number of the text that holds each position."""
     return np.searchsorted(bounds, positions, "right") - 1
