@@ -38,7 +38,7 @@ def dedupe_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def discarded_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated rows that lost to an earlier row of their station-hour."""
     st = stages(spark, data_dir)
-    return dedupe.discarded_duplicates(st.validated, st.kept_all)
+    return dedupe.discarded_duplicates(st.validated)
 
 
 def enrich_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,28 +54,23 @@ def split_kept(kept: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept.where(~null_code()), kept.where(null_code())
 
 
-def _null_safe_key_join(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in key])
-
-
-def discarded_duplicates(validated: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+def discarded_duplicates(validated: DataFrame) -> DataFrame:
     """Every validated row that lost to an earlier row of its key.
 
-    The losers are the multiset difference ``validated - kept`` (an exact
-    repeated copy of the kept row is a loser once per extra copy). Each loser
-    is then tagged with the kept row of its key through a null-safe equi-join;
-    adaptive execution splits a hot key's partition on the loser side.
+    Only the key and the delivery order take part in finding the first row of each
+    key. Rows at the same place in that order are copies of one line: all but one of
+    them lose. Copies are counted before the join, so a line loaded very often is one
+    row in it; adaptive execution splits a hot key's partition.
     """
-    if kept is None:
-        kept = keep_first(validated)
-    losers = validated.exceptAll(kept)
-    winners = kept.select(
-        *[F.col(c).alias(f"_k_{c}") for c in DEDUPE_KEY],
-        F.col("file_id").alias("kept_file_id"),
-        F.col("line_no").alias("kept_line_no"),
-    )
-    cond = reduce(lambda a, b: a & b, [losers[c].eqNullSafe(winners[f"_k_{c}"]) for c in DEDUPE_KEY])
-    return losers.join(winners, cond, "inner").select(*validated.columns, "kept_file_id", "kept_line_no")
+    copies = validated.groupBy(*validated.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    winners = validated.groupBy(*[F.col(c).alias(f"_k_{c}") for c in DEDUPE_KEY]).agg(
+        F.min(F.struct(*DELIVERY_ORDER)).alias("_first"))
+    same_key = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in DEDUPE_KEY])
+    lost = F.col("_copies") - F.struct(*DELIVERY_ORDER).eqNullSafe(F.col("_first")).cast("long")
+    return (copies.join(winners, same_key)
+            .withColumn("_lost", F.explode(F.array_repeat(F.lit(True), lost.cast("int"))))
+            .select(*validated.columns, F.col("_first.file_id").alias("kept_file_id"),
+                    F.col("_first.line_no").alias("kept_line_no")))
 
 
 def duplicate_report(validated: DataFrame, kept: DataFrame | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 1. Validate every delivery and publish the per-file checks (the quarantine of
    rejected files with their reasons) before anything else is written.
 2. Keep the rows of accepted files, keep the first delivered row of each
-   station-hour, and set aside kept rows with null codes.
+   station-hour, store them, and set aside kept rows with null codes.
 3. Publish the enriched full table, then build both rollups from that stored
    copy, so de-duplication runs once, and publish them.
 4. Report the output manifest.
@@ -15,7 +15,6 @@ same rows and repairs a mix left by a failed run. Each publication is atomic
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
@@ -34,13 +33,10 @@ def run_hourly_job(spark: SparkSession, hourly_counts: DataFrame, feed_files: Da
     store.publish(validation.rejected_files(checks), out_root, "rejected_files")
 
     validated = validation.extract_validated_rows(hourly_counts, checks)
-    kept_all = dedupe.keep_first(validated).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean, quarantined = dedupe.split_kept(kept_all)
-        store.publish(quarantined, out_root, "quarantined_rows")
-        store.publish(enrich.enrich_hourly(clean), out_root, "full")
-    finally:
-        kept_all.unpersist()
+    store.publish(dedupe.keep_first(validated), out_root, "kept_rows")
+    clean, quarantined = dedupe.split_kept(store.read_current(spark, out_root, "kept_rows", validated.schema))
+    store.publish(quarantined, out_root, "quarantined_rows")
+    store.publish(enrich.enrich_hourly(clean), out_root, "full")
 
     full = store.read_current(spark, out_root, "full", FULL_SCHEMA)
     store.publish(rollups.daily_summary(full), out_root, "daily")

@@ -13,7 +13,9 @@ State kept in the store (see ``pedalwise.sources.store``):
 - ``full``: the enriched hourly table, grown by appended versions;
 - ``quarantined_keys``: keys whose first row had a null code, so that a later
   delivery of the same key can never take its place;
-- ``daily`` / ``weekly``: the rollups, replaced group-wise by upserts.
+- ``daily`` / ``weekly``: the rollups, replaced group-wise by upserts;
+- ``rolled_up``: the versions of ``full`` that the rollups cover, committed with
+  them, so that an upsert after a stop also catches up on earlier merges.
 
 Plan shape: the known-key check is a null-safe left anti-join of the new rows
 against the stored keys on (station_id, dteday, hr). Spark plans it as a
@@ -107,8 +109,25 @@ def upsert_groups(current: DataFrame, recomputed: DataFrame, touched: DataFrame,
     return untouched.unionByName(recomputed.select(*current.columns))
 
 
-def upsert_rollups(spark: SparkSession, root: str, new_full: DataFrame) -> None:
-    """Recompute the daily and weekly groups touched by ``new_full`` and replace them."""
+def _commit_rollups(spark: SparkSession, root: str, daily: DataFrame, weekly: DataFrame, covered: list[str]) -> None:
+    """Replace both rollups and note the versions of ``full`` that they newly cover, in one commit."""
+    d_v, d_p = store.write_version(daily, root, "daily")
+    w_v, w_p = store.write_version(weekly, root, "weekly")
+    store.commit_versions(spark, root, [
+        ("daily", d_v, d_p, "replace"),
+        ("weekly", w_v, w_p, "replace"),
+        *[("rolled_up", path.rsplit("/", 1)[-1], path, "append") for path in covered],
+    ])
+
+
+def upsert_rollups(spark: SparkSession, root: str) -> None:
+    """Bring the rollups up to date: recompute and replace the daily and weekly groups that
+    have rows in versions of ``full`` which the rollups do not cover yet."""
+    rolled_up = set(store.visible_paths(spark, root, "rolled_up"))
+    pending = [path for path in store.visible_paths(spark, root, "full") if path not in rolled_up]
+    if not pending:
+        return
+    new_full = spark.read.schema(FULL_SCHEMA).parquet(*pending)
     full = store.read_current(spark, root, "full", FULL_SCHEMA)
     daily_touched, weekly_touched = touched_groups(new_full)
     daily_touched = daily_touched.checkpoint()
@@ -122,17 +141,14 @@ def upsert_rollups(spark: SparkSession, root: str, new_full: DataFrame) -> None:
 
     daily = upsert_groups(store.read_current(spark, root, "daily"), new_daily, daily_touched, DAILY_KEY)
     weekly = upsert_groups(store.read_current(spark, root, "weekly"), new_weekly, weekly_touched, WEEKLY_KEY)
-    d_v, d_p = store.write_version(daily, root, "daily")
-    w_v, w_p = store.write_version(weekly, root, "weekly")
-    store.commit_versions(spark, root, [("daily", d_v, d_p, "replace"), ("weekly", w_v, w_p, "replace")])
+    _commit_rollups(spark, root, daily, weekly, pending)
 
 
 def publish_rollups(spark: SparkSession, root: str) -> None:
     """Replace the daily and weekly tables with full rollups of the stored full table."""
     full = store.read_current(spark, root, "full", FULL_SCHEMA)
-    d_v, d_p = store.write_version(rollups.daily_summary(full), root, "daily")
-    w_v, w_p = store.write_version(rollups.weekly_summary(full), root, "weekly")
-    store.commit_versions(spark, root, [("daily", d_v, d_p, "replace"), ("weekly", w_v, w_p, "replace")])
+    _commit_rollups(spark, root, rollups.daily_summary(full), rollups.weekly_summary(full),
+                    store.visible_paths(spark, root, "full"))
 
 
 def received_after(hourly_counts: DataFrame, feed_files: DataFrame, cutoff: Column) -> tuple[DataFrame, DataFrame]:

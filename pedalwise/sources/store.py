@@ -10,7 +10,10 @@ new version.
 Layout under ``root``::
 
     <name>/<version>/part-*.parquet     one folder per published version
-    _commits/part-*.parquet            (table, version, path, kind, committed_at)
+    _commits/part-*.parquet            (table, version, path, kind, committed_at, sequence)
+
+Commits are numbered one after the other, so their order does not depend on any
+host's clock. One job at a time may write to a store.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ COMMIT_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("kind", T.StringType()),  # 'replace' or 'append'
     T.StructField("committed_at", T.TimestampNTZType()),
+    T.StructField("sequence", T.LongType()),
 ])
 
 
@@ -39,7 +43,8 @@ def new_version() -> str:
 
 def _commit(spark: SparkSession, root: str, rows: list[tuple]) -> None:
     stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    records = [(*r, stamp) for r in rows]
+    last = commits(spark, root).agg(F.max("sequence")).first()[0] or 0
+    records = [(*r, stamp, last + 1) for r in rows]
     spark.createDataFrame(records, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_commits")
 
 
@@ -82,8 +87,8 @@ def visible_paths(spark: SparkSession, root: str, name: str) -> list[str]:
     The commit log is metadata, one small record per publication, so it is
     resolved on the driver like any table format's log.
     """
-    log = commits(spark, root).where(F.col("table_name") == name).select("version", "path", "kind", "committed_at")
-    entries = sorted(log.collect(), key=lambda r: (r.committed_at, r.version))
+    log = commits(spark, root).where(F.col("table_name") == name).select("version", "path", "kind", "sequence")
+    entries = sorted(log.collect(), key=lambda r: (r.sequence, r.version))
     paths: list[str] = []
     for e in entries:
         if e.kind == "replace":

@@ -66,7 +66,7 @@ def test_keep_first_follows_delivery_order_and_null_keys(spark):
     assert kept[(11, dt.date(2011, 1, 1), 5)] == (8, 7, 3)
     clean, quarantined = dedupe.split_kept(kept_all)
     assert clean.count() == 2 and quarantined.count() == 1
-    losers = dedupe.discarded_duplicates(validated, kept_all)
+    losers = dedupe.discarded_duplicates(validated)
     assert losers.count() == rows.count() - kept_all.count()
 
 

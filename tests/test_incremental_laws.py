@@ -31,8 +31,7 @@ def _seed(spark, hourly_counts, feed_files, cutoff):
     old = HourlyStages(*incremental.received_until(hourly_counts, feed_files, cutoff))
     root = work_dir(spark, "test-incremental")
     incremental.seed_state(spark, root, old.full, old.kept_all.where(dedupe.null_code()).select(*DEDUPE_KEY))
-    store.publish(old.daily, root, "daily")
-    store.publish(old.weekly, root, "weekly")
+    incremental.publish_rollups(spark, root)
     return root
 
 
@@ -43,16 +42,14 @@ def test_merge_and_upsert_equal_full_rebuild(spark, data_dir, q):
     cutoff = _cutoff(feed_files, q)
     root = _seed(spark, hourly_counts, feed_files, cutoff)
     new_counts, new_files = incremental.received_after(hourly_counts, feed_files, cutoff)
-    new_full = incremental.merge_new_deliveries(spark, root, new_counts, new_files)
-    incremental.upsert_rollups(spark, root, new_full)
+    incremental.merge_new_deliveries(spark, root, new_counts, new_files)
+    # As after a stop before the upsert: the rerun merges nothing new, yet the rollups catch up.
+    assert incremental.merge_new_deliveries(spark, root, new_counts, new_files).count() == 0
+    incremental.upsert_rollups(spark, root)
     _same(store.read_current(spark, root, "full"), full.full)
     _same(store.read_current(spark, root, "daily"), full.daily)
     _same(store.read_current(spark, root, "weekly"), full.weekly)
 
-    again = incremental.merge_new_deliveries(spark, root, new_counts, new_files)
-    assert again.count() == 0
-    _same(store.read_current(spark, root, "full"), full.full)
-
 
 def test_resume_after_stop_equals_full_rebuild(spark, data_dir):
     hourly_counts, feed_files = read_deliveries(spark, data_dir)
