@@ -24,7 +24,15 @@ def exact_mean(col: Column | str, digits: int = 6) -> Column:
     number of rows. NaN and infinite values count as missing; the mean is null when
     nothing is left.
     """
+    fixed = _fixed_point(col, digits)
+    return F.try_divide(F.try_divide(F.sum(fixed).cast("double"), F.count(fixed).cast("double")), F.lit(float(10 ** digits)))
+
+
+def exact_sum(col: Column | str, digits: int = 6) -> Column:
+    """Sum in the same fixed point as ``exact_mean``; 0 when there are no values."""
+    return F.coalesce(F.sum(_fixed_point(col, digits)).cast("double") / F.lit(float(10 ** digits)), F.lit(0.0))
+
+
+def _fixed_point(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    scale = 10 ** digits
-    fixed = F.round(c * F.lit(scale)).try_cast("decimal(18,0)")
-    return F.try_divide(F.try_divide(F.sum(fixed).cast("double"), F.count(fixed).cast("double")), F.lit(float(scale)))
+    return F.round(c * F.lit(10 ** digits)).try_cast("decimal(18,0)")

@@ -1,22 +1,34 @@
 """Runnable jobs: each takes a session and a data folder and returns a DataFrame.
 
 A data folder holds the ``hourly_counts``, ``feed_files``, ``stations`` and
-``systems`` Parquet tables. Every job reads whole tables lazily; jobs that
-write (exports, the scheduled job) use a fresh folder under the session's
-shared checkpoint folder.
+``systems`` Parquet tables. Every job reads whole tables. Jobs that keep a table
+publish it, in place of the previous one, in the store ``pedalwise/tables`` under the
+session's shared checkpoint folder; exports use a fresh folder there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalwise.operators import dedupe, quality, reports, rollups, validation
+from pedalwise.operators import dedupe, forecast, planning, quality, reports, rollups, validation
+from pedalwise.plans import hourly_job
 from pedalwise.plans.stages import side_table, stages
 from pedalwise.schema import FULL_SCHEMA
-from pedalwise.session import work_dir
-from pedalwise.sources import json_snapshot
+from pedalwise.session import checkpoint_dir, work_dir
+from pedalwise.sources import json_snapshot, store
 from pedalwise.sources.csv_feed import csv_feed_roundtrip as _csv_roundtrip
 
+
+def _table_store(spark: SparkSession) -> str:
+    return f"{checkpoint_dir(spark)}/pedalwise/tables"
+
+
+def _published(df: DataFrame, name: str) -> DataFrame:
+    """Replace a table of the store with these rows, and read them from there."""
+    path = store.publish(df, _table_store(df.sparkSession), name)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- stages
 
 
@@ -26,13 +38,27 @@ def validate_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_validated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of accepted deliveries with ``dteday`` as a date, before cleaning."""
-    return stages(spark, data_dir).validated
+    """Rows of accepted deliveries with ``dteday`` as a date, before cleaning.
+
+    Publishes the rejected files with their reasons and the profile of the accepted rows.
+    """
+    st = stages(spark, data_dir)
+    _published(validation.rejected_files(st.validation), "rejected_files")
+    _published(validation.ingest_summary(st.validated), "ingest_summary")
+    return st.validated
 
 
 def dedupe_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """First delivered row per station-hour, without quarantined rows."""
-    return stages(spark, data_dir).kept
+    """First delivered row per station-hour, without quarantined rows.
+
+    Publishes the kept rows, those set aside for null codes, and the duplicates per system.
+    """
+    st = stages(spark, data_dir)
+    kept = _published(st.kept_all, "kept_rows")
+    clean, quarantined = dedupe.split_kept(kept)
+    _published(quarantined, "quarantined_rows")
+    _published(dedupe.duplicate_report(st.validated, kept), "duplicate_report")
+    return clean
 
 
 def discarded_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +68,18 @@ def discarded_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 31-column full hourly table."""
-    return stages(spark, data_dir).full
+    """The 31-column full hourly table, published in the store."""
+    return _published(stages(spark, data_dir).full, "full")
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rollup per system."""
-    return stages(spark, data_dir).daily
+    """Daily rollup per system, published in the store."""
+    return _published(stages(spark, data_dir).daily, "daily")
 
 
 def weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weekly rollup per system on (calendar year, ISO week)."""
-    return stages(spark, data_dir).weekly
+    """Weekly rollup per system on (calendar year, ISO week), published in the store."""
+    return _published(stages(spark, data_dir).weekly, "weekly")
 
 
 def weekly_summary_iso(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +92,11 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.station_daily_summary(stages(spark, data_dir).full)
 
 
+def station_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly rollup per station."""
+    return rollups.station_weekly_summary(stages(spark, data_dir).full)
+
+
 # ---------------------------------------------------------------- ingest and quality
 
 
@@ -170,6 +201,16 @@ def first_days_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_days_preview(stages(spark, data_dir).daily)
 
 
+def first_hours_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows of the full table in delivery order."""
+    return reports.first_hours_preview(stages(spark, data_dir).kept)
+
+
+def first_weeks_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten weekly rows in week order."""
+    return reports.first_weeks_preview(stages(spark, data_dir).weekly)
+
+
 def mean_by_day_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rentals per hourly row for each day name."""
     return reports.mean_by_day_name(stages(spark, data_dir, ["cnt"]).full)
@@ -305,13 +346,53 @@ def approx_daily_median_by_system(spark: SparkSession, data_dir: str) -> DataFra
     return reports.approx_daily_quartiles(stages(spark, data_dir).daily)
 
 
+# ---------------------------------------------------------------- fleet and feed planning
+
+
+def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive table behind the dashboard, published in the store."""
+    full = stages(spark, data_dir, ["cnt", "casual", "registered", "temp"]).full
+    return _published(planning.dashboard_extract(full), "dashboard")
+
+
+def weather_bucket_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hourly rentals per band of temperature and humidity."""
+    return planning.weather_bucket_demand(stages(spark, data_dir, ["cnt", "temp", "hum"]).full)
+
+
+def station_fleet_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the busiest hour against its docks and the low season."""
+    return planning.station_fleet_plan(stages(spark, data_dir, ["cnt"]).full, side_table(spark, data_dir, "stations"))
+
+
+def redelivery_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deliveries with the station-hours that no accepted one covers."""
+    st = stages(spark, data_dir)
+    return planning.redelivery_worklist(st.hourly_counts, st.feed_files, st.validation, st.validated)
+
+
+def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per system, the corrections that keep-first ignores and how much they would change."""
+    st = stages(spark, data_dir, ["cnt", "casual", "registered"])
+    return planning.late_correction_report(st.validated, st.feed_files)
+
+
+def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rentals per station in the last quarter, forecast from the time before."""
+    return forecast.forecast_demand(stages(spark, data_dir, ["cnt", "temp"]).full)
+
+
 # ---------------------------------------------------------------- sources, sinks and the job
 
 
 def csv_feed_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries written as CSV files and read back under the declared schema."""
+    """Deliveries written as CSV files and read back under the declared schema.
+
+    Publishes the list of files whose header differs.
+    """
     st = stages(spark, data_dir)
-    rows, _rejected = _csv_roundtrip(spark, st.hourly_counts, st.feed_files, work_dir(spark, "csv-feed"))
+    rows, rejected = _csv_roundtrip(spark, st.hourly_counts, st.feed_files, work_dir(spark, "csv-feed"))
+    _published(rejected, "rejected_csv_files")
     return rows
 
 
@@ -324,10 +405,20 @@ def json_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job (full refresh) and return its output manifest."""
-    from pedalwise.plans.hourly_job import run_hourly_job
-
     st = stages(spark, data_dir)
-    return run_hourly_job(spark, st.hourly_counts, st.feed_files, work_dir(spark, "hourly-job"))
+    return hourly_job.run_hourly_job(spark, st.hourly_counts, st.feed_files, _table_store(spark))
+
+
+def hourly_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled job and return what each stage took in and passed on."""
+    hourly_etl_job(spark, data_dir)
+    return hourly_job.run_report(spark, stages(spark, data_dir).hourly_counts, _table_store(spark))
+
+
+def output_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the scheduled job and list the columns of its tables with their missing values."""
+    hourly_etl_job(spark, data_dir)
+    return hourly_job.column_profiles(spark, _table_store(spark))
 
 
 def output_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,9 +429,8 @@ def output_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the job, then every exploration report over its three stored outputs."""
     from pedalwise.plans.exploration import exploration_report as _report
-    from pedalwise.plans.hourly_job import run_hourly_job
 
     st = stages(spark, data_dir)
     root = work_dir(spark, "exploration")
-    run_hourly_job(spark, st.hourly_counts, st.feed_files, root)
+    hourly_job.run_hourly_job(spark, st.hourly_counts, st.feed_files, root)
     return _report(spark, root)

@@ -55,6 +55,17 @@ def full_table_profile(full: DataFrame) -> DataFrame:
     )
 
 
+def column_profile(table: DataFrame, name: str) -> DataFrame:
+    """Numbered column list of a table with the rows in which each column is null."""
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in table.columns])
+    entries = [
+        F.struct(F.lit(name).alias("table_name"), F.lit(i).alias("position"), F.lit(c).alias("column_name"),
+                 (F.col("_rows") - F.col(c)).alias("null_rows"))
+        for i, c in enumerate(table.columns, start=1)
+    ]
+    return counts.select(F.inline(F.array(*entries)))
+
+
 def rollup_summary(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """Periods, grand total and mean per period of the daily and weekly rollups."""
     def one(df: DataFrame, grain: str) -> DataFrame:

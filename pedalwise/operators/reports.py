@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from pedalwise.functions.labels import month_label
 from pedalwise.functions.measures import exact_mean
-from pedalwise.schema import MEASURES
+from pedalwise.operators.enrich import enrich_hourly, with_enriched
+from pedalwise.schema import DELIVERY_ORDER, MEASURES
 
 
 def _sum0(col: str | Column) -> Column:
@@ -202,6 +203,16 @@ def first_days_preview(daily: DataFrame, n: int = 10) -> DataFrame:
     return daily.orderBy("date", "system_id").limit(n)
 
 
+def first_hours_preview(kept: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of the full table in delivery order."""
+    return enrich_hourly(kept.orderBy(*DELIVERY_ORDER).limit(n))
+
+
+def first_weeks_preview(weekly: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` weekly rows in (year, week, system) order."""
+    return weekly.orderBy("year", "week", "system_id").limit(n)
+
+
 def _days_over_systems(daily: DataFrame) -> DataFrame:
     return daily.groupBy("date").agg(_sum0("total_rentals").alias("total_rentals"))
 
@@ -461,8 +472,6 @@ def approx_daily_quartiles(daily: DataFrame, accuracy: int = 10000) -> DataFrame
 
 
 def _report_sql(select: str, extra_ctes: str = "") -> str:
-    from pedalwise.operators.enrich import with_enriched
-
     return with_enriched(select, extra_ctes)
 
 
@@ -649,3 +658,10 @@ SELECT system_id,
 FROM enriched GROUP BY system_id""")
 
 FIRST_DAYS_PREVIEW_SQL = _daily_report_sql("SELECT * FROM daily ORDER BY date, system_id LIMIT 10")
+
+FIRST_HOURS_PREVIEW_SQL = _report_sql("""
+SELECT e.* FROM enriched e
+JOIN kept k ON e.station_id = k.station_id AND e.dteday IS NOT DISTINCT FROM k.dteday AND e.hr = k.hr
+ORDER BY k.received_at, k.file_id, k.line_no LIMIT 5""")
+
+FIRST_WEEKS_PREVIEW_SQL = _weekly_report_sql("SELECT * FROM weekly ORDER BY year, week, system_id LIMIT 10")

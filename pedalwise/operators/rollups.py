@@ -61,10 +61,10 @@ def station_daily_summary(full: DataFrame) -> DataFrame:
     return daily_summary(full, by="station_id")
 
 
-def _weekly(full: DataFrame, year: Column) -> DataFrame:
+def _weekly(full: DataFrame, year: Column, by: str = "system_id") -> DataFrame:
     return (
         full.where(F.col("dteday").isNotNull())
-        .groupBy("system_id", year.alias("year"), F.col("week"))
+        .groupBy(by, year.alias("year"), F.col("week"))
         .agg(
             *_rental_sums(),
             *_weather_means(),
@@ -79,6 +79,11 @@ def weekly_summary(full: DataFrame) -> DataFrame:
     return _weekly(full, F.col("year"))
 
 
+def station_weekly_summary(full: DataFrame) -> DataFrame:
+    """The weekly rollup at station grain."""
+    return _weekly(full, F.col("year"), by="station_id")
+
+
 def weekly_summary_iso(full: DataFrame) -> DataFrame:
     """Weekly rollup on true ISO weeks: ISO week-numbering year with its ISO week."""
     return _weekly(full, iso_week_year("dteday").cast("int"))
@@ -119,17 +124,17 @@ daily AS (
 )"""
 
 
-def weekly_rollup_sql(iso_year: bool = False) -> str:
+def weekly_rollup_sql(iso_year: bool = False, by: str = "system_id") -> str:
     """Reference SQL (DuckDB) of the weekly rollup as a CTE named ``weekly`` over ``enriched``."""
     year = "CAST(isoyear(dteday) AS INTEGER)" if iso_year else "year"
     return f"""
 weekly AS (
-  SELECT system_id, {year} AS year, week,
+  SELECT {by}, {year} AS year, week,
        {ROLLUP_SUMS_SQL},
        {ROLLUP_MEANS_SQL},
        min(dteday) AS week_start, max(dteday) AS week_end
   FROM enriched WHERE dteday IS NOT NULL
-  GROUP BY system_id, {year}, week
+  GROUP BY {by}, {year}, week
 )"""
 
 
@@ -143,4 +148,5 @@ def _rollup_sql(cte: str, select: str) -> str:
 DAILY_SUMMARY_SQL = _rollup_sql(daily_rollup_sql(), "SELECT * FROM daily")
 STATION_DAILY_SUMMARY_SQL = _rollup_sql(daily_rollup_sql("station_id"), "SELECT * FROM daily")
 WEEKLY_SUMMARY_SQL = _rollup_sql(weekly_rollup_sql(), "SELECT * FROM weekly")
+STATION_WEEKLY_SUMMARY_SQL = _rollup_sql(weekly_rollup_sql(by="station_id"), "SELECT * FROM weekly")
 WEEKLY_SUMMARY_ISO_SQL = _rollup_sql(weekly_rollup_sql(iso_year=True), "SELECT * FROM weekly")
