@@ -118,7 +118,7 @@ SELECT p.system_id, p.station_id, s.station_name, s.capacity, h.hr AS busiest_hr
        CASE WHEN s.capacity > 0 THEN h.mean / s.capacity END AS rentals_per_dock,
        l.season_name AS low_season, l.mean AS low_season_rentals
 FROM (SELECT DISTINCT system_id, station_id FROM enriched) p
-LEFT JOIN stations s USING (station_id)
+LEFT JOIN (SELECT station_id, station_name, capacity FROM stations) s USING (station_id)
 LEFT JOIN (SELECT system_id, station_id, hr, avg(cnt) AS mean FROM enriched WHERE cnt IS NOT NULL GROUP BY system_id, station_id, hr
            QUALIFY row_number() OVER (PARTITION BY system_id, station_id ORDER BY mean DESC, hr) = 1) h
        USING (system_id, station_id)
