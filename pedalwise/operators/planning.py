@@ -120,11 +120,11 @@ SELECT p.system_id, p.station_id, s.station_name, s.capacity, h.hr AS busiest_hr
 FROM (SELECT DISTINCT system_id, station_id FROM enriched) p
 LEFT JOIN (SELECT station_id, station_name, capacity FROM stations) s USING (station_id)
 LEFT JOIN (SELECT system_id, station_id, hr, avg(cnt) AS mean FROM enriched WHERE cnt IS NOT NULL GROUP BY system_id, station_id, hr
-           QUALIFY row_number() OVER (PARTITION BY system_id, station_id ORDER BY mean DESC, hr) = 1) h
+           QUALIFY row_number() OVER (PARTITION BY system_id, station_id ORDER BY avg(cnt) DESC, hr) = 1) h
        USING (system_id, station_id)
 LEFT JOIN (SELECT system_id, station_id, season_name, avg(cnt) AS mean FROM enriched
            WHERE cnt IS NOT NULL AND season_name IS NOT NULL GROUP BY system_id, station_id, season_name
-           QUALIFY row_number() OVER (PARTITION BY system_id, station_id ORDER BY mean, season_name) = 1) l
+           QUALIFY row_number() OVER (PARTITION BY system_id, station_id ORDER BY avg(cnt), season_name) = 1) l
        USING (system_id, station_id)""")
 
 REDELIVERY_WORKLIST_SQL = with_enriched("""
