@@ -208,15 +208,24 @@ def _can_reach(a: str, b: str) -> Column:
 
 
 def _open_pairs(rows: DataFrame) -> DataFrame:
-    """All pairs (a, b) in different components that share enough of their prefixes."""
+    """All pairs (a, b) in different components that share enough of their prefixes.
+
+    Prefixes hold all shingles in common up to the last shared one, so two documents have in
+    common at most those and what follows it. Different texts under one id are told apart by
+    their set sizes.
+    """
     one, other = rows.where("component <> largest").alias("one"), rows.alias("other")
     return (one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                      & (F.col("one.component") != F.col("other.component"))
                      & ((F.col("other.component") == F.col("other.largest")) | (F.col("one.doc_id") < F.col("other.doc_id")))
                      & _can_reach("one", "other"))
-            .groupBy(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"))
-            .agg(F.count("*").alias("shared"), F.min(F.least("one.matches", "other.matches")).alias("matches"))
-            .where("shared >= matches").select("a", "b"))
+            .groupBy(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"),
+                     F.least("one.n", "other.n").alias("smaller"), F.greatest("one.n", "other.n").alias("larger"))
+            .agg(F.count("*").alias("shared"), F.min(F.least("one.matches", "other.matches")).alias("matches"),
+                 F.min(F.least("one.rest", "other.rest")).alias("rest"))
+            .where("shared >= matches")
+            .where(100 * (F.col("shared") + F.col("rest")) >= PERCENT * (F.col("smaller") + F.col("larger") - F.col("shared") - F.col("rest")))
+            .select("a", "b").distinct())
 
 
 def similar_groups(documents: DataFrame) -> DataFrame:
@@ -232,8 +241,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     with Scratch(spark, "similar-groups") as scratch:
         frequent = spark.sparkContext.broadcast(frequent_shingles(documents))
         rows = prefix_rows(known, frequent)
-        shared = (rows.groupBy("shingle").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-                  .where("first <> last").select("shingle"))
+        shared = rows.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
         in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
         prefixes = scratch.keep(rows.join(shared, "shingle").withColumn("upto", F.row_number().over(in_order)))
         scratch.release()
