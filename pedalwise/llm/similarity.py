@@ -234,7 +234,8 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     documents: doc_id (long), text; other columns are ignored. Texts that are null or have no
     word have no shingles and link with nothing. Rows that repeat a doc_id count as one
-    document that says all of it; a null doc_id has no component.
+    document that says all of it, but where their texts differ and have equally many shingles,
+    a link of one of them may be missed. A null doc_id has no component.
     """
     spark = documents.sparkSession
     known = documents.where("doc_id is not null")
