@@ -129,6 +129,80 @@ def test_licences_are_named(spark):
     assert got == {1: ["MIT"], 2: [], 3: []}
 
 
+MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software."""
+BSD_GRANT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """3. Neither the name of Example Works nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific
+   prior written permission.
+"""
+BSD_ADVERT = """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software of Example Works.
+"""
+BSD_END = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED
+WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted"""
+APACHE = """# Copyright 2020 Example Works
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0"""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+
+
+def gnu(kind, version, stop=":", comma=","):
+    return f"""Copyright (C) 2020 Example Works
+This program is free software{stop} you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation{comma} either version {version} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful."""
+
+
+def test_standard_notices_are_named(spark):
+    notices = [
+        (MIT_GRANT, "MIT"), (BSD_GRANT + BSD_END, "BSD-2-Clause"), (BSD_GRANT + BSD_NAMES + BSD_END, "BSD-3-Clause"),
+        (BSD_GRANT + BSD_ADVERT + BSD_NAMES + BSD_END, "BSD-4-Clause"), (ISC_GRANT + ".", "0BSD"),
+        (ISC_GRANT + ", provided that the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+        (APACHE, "Apache-2.0"), (MPL, "MPL-2.0"), (gnu("", 3), "GPL-3.0-or-later"), (gnu("", 2, ";", ";"), "GPL-2.0-or-later"),
+        (gnu("Lesser ", "2.1", ";", ";"), "LGPL-2.1-or-later"), (gnu("Lesser ", 3), "LGPL-3.0-or-later"), (gnu("Affero ", 3), "AGPL-3.0-or-later"),
+        (gnu("", 3).replace("either ", "").replace(", or\n(at your option) any later version", ""), "GPL-3.0"),
+        ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+        ("To the extent possible under law, Example Works has waived all copyright and related or neighboring rights to Maps.", "CC0-1.0"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+        ("This work is licensed under CC BY-NC-ND 3.0\nMore", "CC-BY-NC-ND-3.0"),
+        ("// SPDX-License-Identifier: LGPL-2.1-or-later\n", "LGPL-2.1-or-later"), ("Licensed under the GNU GPL v3.0.", "GPL-3.0"),
+    ]
+    # Every name that a licence has, by its identifier.
+    notices += [(f"Title\nSPDX-License-Identifier: {name}\nText", name) for name in licences.NAMES]
+    rows = [(i, text) for i, (text, _) in enumerate(notices)]
+    got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {notices[i][0]: found for i, found in got.items()} == {text: [name] for text, name in notices}
+
+
 def test_language_and_toxicity_hold_on_unseen_documents(spark, data_root):
     told = language.document_languages(spark, f"{data_root}/sf0.01").where("held_out")
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "lang")
