@@ -1,19 +1,18 @@
 """Find near-copies among embedding vectors with the same label.
 
 Each vector gets a binary code: the signs of its coordinates after a random rotation, and
-with it a correction factor, the inner product of the unit vector and its code. Code times
-vector, divided by the factor, estimates a cosine without bias and with a known error. Only
-pairs whose upper confidence bound reaches the threshold are computed exactly.
-
-Pairs are looked for in buckets of vectors that agree in some signs, in several tables with
-signs of their own. The number of signs and tables follows from the size of the largest label
-and from the share of links at the threshold that has to be found. Buckets that are too
-large, as for a vector that is copied very often, are split into blocks that meet in pairs.
+with it a factor, the inner product of the unit vector and its code. The angle between a
+vector and a code, less the angle between the code and its own vector, is a lower bound of
+the angle between both vectors. Only pairs whose bound reaches the threshold are computed.
+
+Large labels are divided into cells around some of their vectors, the pivots. A vector is at
+home in the cell of its nearest pivot and a guest in each other cell whose border is so close
+that a link may cross it, so no link is missed. Cells that are too large, as for a vector that
+is copied very often, are split into blocks that meet in pairs.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -26,12 +25,12 @@ from pedalwise.llm.components import connected_components
 from pedalwise.llm.scratch import Scratch
 
 COSINE = 0.93
-#: Links exactly at the threshold are found at least with this probability, closer ones nearly always.
-RECALL = 0.97
-BUCKET_VECTORS = 256
+#: So many vectors of a label share a cell on average, until it has its greatest number of pivots.
+CELL_VECTORS = 1024
+LABEL_PIVOTS = 256
 BLOCK_VECTORS = 1024
-#: Width of the confidence bound in standard errors of the estimate.
-STANDARD_ERRORS = 4.0
+#: Keeps rounding from hiding a pair exactly at the threshold or a vector exactly at a border.
+SLACK = 1e-9
 PAIRS_AT_ONCE = 50_000
 SEED = 7
 
@@ -43,15 +42,8 @@ def rotation(dimensions: int, nr: int) -> np.ndarray:
     return square * np.sign(np.diag(triangle))
 
 
-def choose_tables(largest_label: int, cosine: float = COSINE, recall: float = RECALL) -> tuple[int, int]:
-    """How many signs a bucket agrees in, and how many tables of buckets there are."""
-    signs = max(round(math.log2(max(largest_label, 1) / BUCKET_VECTORS)), 0)
-    together = (1 - math.acos(cosine) / math.pi) ** signs
-    return signs, 1 if signs == 0 else math.ceil(math.log(1 - recall) / math.log(1 - together))
-
-
-def code_vectors(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
-    """vec_id, label, vector (unit length), code (one sign per bit), factor and buckets (one key per table).
+def code_vectors(vectors: DataFrame) -> DataFrame:
+    """vec_id, label, vector (unit length), code (one sign per bit) and factor.
 
     Leaves out vectors that can't link: null, empty or zero ones, and those with null or
     non-finite components.
@@ -65,41 +57,81 @@ def code_vectors(vectors: DataFrame, signs: int, tables: int) -> DataFrame:
             for n in set(size) - {0}:
                 own = np.flatnonzero(size == n)
                 unit = np.stack([lists[i] for i in own]) / norm[own, None]
-                turned = np.concatenate([unit @ rotation(n, k) for k in range(max(-(-signs * tables // n), 1))], 1)
-                bits = turned > 0
-                keys = bits[:, :signs * tables].reshape(len(own), tables, signs) @ (1 << np.arange(signs, dtype=np.int64)) * 4096 + n
-                factor = np.abs(turned[:, :n]).sum(1) / np.sqrt(n)
+                turned = unit @ rotation(n, 0)
+                factor = np.abs(turned).sum(1) / np.sqrt(n)
                 kept = batch.take(pa.array(own))
                 yield pa.RecordBatch.from_arrays(
-                    [kept.column("vec_id"), kept.column("label"), pa.array(list(unit)), pa.array([b.tobytes() for b in np.packbits(bits[:, :n], axis=1)]),
-                     pa.array(factor), pa.array(list(keys))], ["vec_id", "label", "vector", "code", "factor", "buckets"])
+                    [kept.column("vec_id"), kept.column("label"), pa.array(list(unit)),
+                     pa.array([b.tobytes() for b in np.packbits(turned > 0, axis=1)]), pa.array(factor)],
+                    ["vec_id", "label", "vector", "code", "factor"])
 
     return (vectors.where("label is not null and vec_id is not null and embedding is not null").select("vec_id", "label", "embedding")
-            .mapInArrow(rows, "vec_id long, label int, vector array<double>, code binary, factor double, buckets array<long>"))
+            .mapInArrow(rows, "vec_id long, label int, vector array<double>, code binary, factor double"))
 
 
-def link_block(rows: pa.Table) -> pa.Table:
-    """Links among the vectors of one bucket, or of two blocks of it: for every vector with any,
-    their number and the smallest id that it is connected to.
+def choose_pivots(coded: DataFrame) -> dict[tuple[int, int], np.ndarray]:
+    """Some vectors of each large label, by label and length."""
+    large = coded.groupBy("label", F.size("vector").alias("length")).count().where(F.col("count") > CELL_VECTORS)
+    share = F.least(F.lit(1 / CELL_VECTORS), F.lit(LABEL_PIVOTS) / F.col("count"))
+    chosen = (coded.withColumn("length", F.size("vector")).join(large, ["label", "length"])
+              .where(F.pmod(F.xxhash64("vec_id", F.lit(SEED)), F.lit(1 << 40)) < share * (1 << 40)).select("label", "length", "vector"))
+    pivots = {}
+    for label, length, vector in chosen.collect():
+        pivots.setdefault((label, length), []).append(vector)
+    return {key: np.unique(np.array(some), axis=0) for key, some in pivots.items()}
+
 
-    A pair that already met in an earlier table does not count again.
+def find_cells(unit: np.ndarray, pivots: np.ndarray) -> list[np.ndarray]:
+    """For each vector the cell where it is at home, then those where it is a guest.
+
+    Two vectors of different cells meet once, in the cell with the lower number.
     """
+    near = unit @ pivots.T
+    home = near.argmax(1)
+    apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    # The sine of a vector's angle to the border is the difference of its nearness to both pivots by their distance.
+    reach = np.sqrt(1 - COSINE ** 2) * apart[home] + SLACK
+    guest = (near[np.arange(len(unit)), home][:, None] - near <= reach) & (np.arange(len(pivots)) < home[:, None])
+    return [np.append(h, np.flatnonzero(g)) for h, g in zip(home, guest)]
+
+
+def place_vectors(coded: DataFrame) -> DataFrame:
+    """The coded vectors, one row for each of their cells, with length, cell and guest."""
+    shared = coded.sparkSession.sparkContext.broadcast(choose_pivots(coded))
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            label, vector = batch.column("label").to_numpy(), batch.column("vector").to_numpy(zero_copy_only=False)
+            length = np.array([len(v) for v in vector], int)
+            cells = [np.zeros(1, int)] * len(batch)
+            for key in set(zip(label.tolist(), length.tolist())) & set(shared.value):
+                own = np.flatnonzero((label == key[0]) & (length == key[1]))
+                for i, found in zip(own, find_cells(np.stack(vector[own]), shared.value[key])):
+                    cells[i] = found
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(length), pa.array(cells, pa.list_(pa.int64()))],
+                                             [*batch.schema.names, "length", "cells"])
+
+    placed = coded.mapInArrow(rows, "vec_id long, label int, vector array<double>, code binary, factor double, length long, cells array<long>")
+    return placed.select("*", F.posexplode("cells").alias("nr", "cell")).withColumn("guest", F.col("nr") > 0).drop("cells", "nr")
+
+
+def link_block(rows: pa.Table) -> pa.Table:
+    """Links among the vectors of one block, or between two blocks: for every vector with any,
+    their number and the smallest id that it is connected to."""
     ids, block = rows.column("vec_id").to_numpy(), rows.column("block").to_numpy()
-    unit, keys = np.stack(rows.column("vector").to_numpy()), np.stack(rows.column("buckets").to_numpy())
-    table, factor, n = rows.column("table")[0].as_py(), rows.column("factor").to_numpy(), unit.shape[1]
+    unit, factor = np.stack(rows.column("vector").to_numpy()), rows.column("factor").to_numpy()
+    first, second, n = rows.column("first")[0].as_py(), rows.column("second")[0].as_py(), unit.shape[1]
     bits = np.unpackbits(np.frombuffer(b"".join(rows.column("code").to_pylist()), np.uint8).reshape(len(ids), -1), axis=1, count=n)
-    # The error of an estimate comes from the part of the unit vector that its code misses.
-    error = STANDARD_ERRORS * np.sqrt(np.maximum(1 - factor ** 2, 0) / max(n - 1, 1)) / factor
-    estimate = (unit @ rotation(n, 0)) @ (2.0 * bits.T - 1) / np.sqrt(n) / factor
-    one_block = block.min() == block.max()
-    meets = np.triu(np.ones(estimate.shape, bool), 1) if one_block else (block[:, None] < block[None, :])
-    a, b = np.nonzero(meets & (estimate + error >= COSINE))
+    left, right = np.flatnonzero(block == first), np.flatnonzero(block == second)
+    # A vector within the threshold's angle of another is within that and the other's own angle of its code.
+    least = np.cos(np.minimum(np.arccos(np.minimum(factor[right], 1)) + np.arccos(COSINE), np.pi)) - SLACK
+    likely = (unit[left] @ rotation(n, 0)) @ (2.0 * bits[right].T - 1) / np.sqrt(n) >= least
+    a, b = np.nonzero(np.triu(likely, 1) if first == second else likely)
+    a, b = left[a], right[b]
     links = [np.zeros((2, 0), int)]
     for k in range(0, len(a), PAIRS_AT_ONCE):
         x, y = a[k:k + PAIRS_AT_ONCE], b[k:k + PAIRS_AT_ONCE]
-        new = ~(keys[x, :table] == keys[y, :table]).any(1) & (ids[x] != ids[y])
-        x, y = x[new], y[new]
-        near = (unit[x] * unit[y]).sum(1) >= COSINE
+        near = ((unit[x] * unit[y]).sum(1) >= COSINE) & (ids[x] != ids[y])
         links.append(np.stack([x[near], y[near]]))
     a, b = np.concatenate(links, 1)
     many, lowest = np.bincount(np.concatenate([a, b]), minlength=len(ids)), ids.copy()
@@ -120,18 +152,21 @@ def link_vectors(vectors: DataFrame) -> DataFrame:
     vectors: vec_id (unique), embedding, label; other columns are ignored. Vectors of unlike
     labels or lengths never link, nor do those with a null label or nothing to compare.
     """
-    largest = vectors.groupBy("label").count().where("label is not null").agg(F.max("count")).first()[0]
-    signs, tables = choose_tables(largest or 0)
     with Scratch(vectors.sparkSession, "link-vectors") as scratch:
-        coded = scratch.keep(code_vectors(vectors, signs, tables))
-        placed = coded.select("*", F.posexplode("buckets").alias("table", "bucket"))
-        bucket = ["label", "table", "bucket"]
-        sizes = placed.groupBy(*bucket).agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("blocks"))
-        split = (placed.join(sizes.where("blocks > 1"), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-                 .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-        meeting = [*bucket, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
-        linked = scratch.keep(split.groupBy(*meeting).applyInArrow(link_block, "vec_id long, n_links long, lowest long"))
+        placed = scratch.keep(place_vectors(scratch.keep(code_vectors(vectors))))
+        cell = ["label", "length", "cell"]
+        sizes = placed.groupBy(*cell).agg(F.ceil(F.count_if(~F.col("guest")) / BLOCK_VECTORS).alias("homes"),
+                                          F.ceil(F.count_if("guest") / BLOCK_VECTORS).alias("guests"))
+        # Blocks at home meet each other and all blocks of guests; guests do not meet among themselves.
+        split = (placed.join(sizes.where("homes > 1 or guests > 0"), cell, "left")
+                 .withColumns({"homes": F.coalesce("homes", F.lit(1)), "guests": F.coalesce("guests", F.lit(0))})
+                 .where("homes > 0")
+                 .withColumn("block", F.when(F.col("guest"), F.col("homes") + F.pmod(F.xxhash64("vec_id"), F.greatest("guests", F.lit(1))))
+                             .otherwise(F.pmod(F.xxhash64("vec_id"), F.greatest("homes", F.lit(1)))))
+                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("homes") - 1 + F.when(F.col("guest"), 0).otherwise(F.col("guests"))))))
+        meeting = [*cell, F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second")]
+        split = split.select("vec_id", "vector", "code", "factor", "block", *meeting)
+        linked = scratch.keep(split.groupBy(*cell, "first", "second").applyInArrow(link_block, "vec_id long, n_links long, lowest long"))
         components = connected_components(linked.select(F.col("vec_id").alias("a"), F.col("lowest").alias("b")), scratch)
         counts = linked.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
         component = F.coalesce("component", "vec_id")

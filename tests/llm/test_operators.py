@@ -92,6 +92,20 @@ def test_links_of_vectors_equal_brute_force(spark):
     assert got == want | {i: 0 for i in range(100, 105)}
 
 
+def test_no_link_is_missed_in_large_labels(spark):
+    rng = np.random.default_rng(4)
+    base = rng.normal(size=(3000, 24))
+    base[:1500] = base[:6].repeat(250, 0) + 0.5 * base[:1500]
+    # Each vector has a partner close to the threshold.
+    both = np.concatenate([base, base + 0.38 * rng.normal(size=base.shape)]).astype(np.float32)
+    rows = [(i, v.tolist(), i % 3000 // 2999) for i, v in enumerate(both)]
+    got = {r.vec_id: r.n_links for r in vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()}
+    unit = both / np.linalg.norm(both.astype(float), axis=1)[:, None]
+    label = np.array([r[2] for r in rows])
+    near = (unit @ unit.T >= 0.93) & (label[:, None] == label)
+    assert got == dict(enumerate((near.sum(1) - 1).tolist()))
+
+
 def test_contamination_marks_whole_windows_only(spark, documents):
     words = texts_of(documents)[8].split()
     items = spark.createDataFrame([(1, " ".join(words[5:20])), (2, " ".join(words[:12]) + " other"), (3, None), (4, "!?")], "item_id long, text string")
