@@ -2,26 +2,29 @@
 
 A word that was seen in training scores by how often each language uses it. Any other word
 scores by its known character n-grams of the greatest length that has some: four characters,
-then three, two and one. Counts come from all training texts; the model keeps the most
-frequent entries and so has a bounded size.
+then three, two and one. Counts come from all training texts and stay in a table, however
+many there are. Tasks hold the scores of the most frequent words; texts meet those of their
+other words in joins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.llm.text_bytes import rolling_sums, span_hashes, text_groups
+from pedalwise.llm.scratch import Scratch
+from pedalwise.llm.text_bytes import ragged, rolling_sums, span_hashes, text_groups
 from pedalwise.llm.words import Words, find_words
 
 #: Whole words have order 0; the others are lengths of n-grams, in the order in which they are tried.
 ORDERS = (0, 4, 3, 2, 1)
-#: The model's entries, over all languages and orders; 24 bytes each on the way to the tasks.
-MODEL_ENTRIES = 300_000
+#: So many scores of frequent words, over all languages, go to every task; the others are joined.
+SHARED_SCORES = 1_000_000
 UNKNOWN = "und"
 
 
@@ -56,67 +59,89 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.array(np.diff(np.append(new, len(gram))))], ["lang", "size", "gram", "count"])
 
 
-def learn_languages(texts: DataFrame) -> tuple[list[str], dict[int, tuple[np.ndarray, np.ndarray]]]:
-    """The languages of the texts (text, lang), and for each order the known grams in ascending
-    order with their log frequency in each language. Rows without a language are left out."""
-    counts = (texts.where("lang is not null").select("text", "lang")
-              .mapInArrow(_count, "lang string, size int, gram long, count long")
-              .groupBy("lang", "size", "gram").agg(F.sum("count").alias("count")))
-    rows = counts.orderBy(F.desc("count"), "size", "gram", "lang").limit(MODEL_ENTRIES).toArrow()
-    names = sorted(set(rows.column("lang").unique().to_pylist()))
-    lang = np.searchsorted(np.array(names, object), np.array(rows.column("lang").to_pylist(), object)) if names else np.zeros(0, int)
-    size, gram, count = (rows.column(c).to_numpy() for c in ("size", "gram", "count"))
-    model = {}
+def learn_languages(texts: DataFrame) -> tuple[list[str], DataFrame]:
+    """The languages of the texts (text, lang), and all known grams: size, gram, count and scores,
+    the log frequency in each language. Rows without a language are left out."""
+    with Scratch(texts.sparkSession, "languages") as scratch:
+        counts = scratch.keep(texts.where("lang is not null").select("text", "lang")
+                              .mapInArrow(_count, "lang string, size int, gram long, count long")
+                              .groupBy("lang", "size", "gram").agg(F.sum("count").alias("count")))
+        sums = {(r["lang"], r["size"]): r["sum(count)"] for r in counts.groupBy("lang", "size").sum("count").collect()}
+        names = sorted({lang for lang, _ in sums})
+        by_gram = counts.groupBy("size", "gram").agg(
+            F.sum("count").alias("count"),
+            F.array(*[F.coalesce(F.sum(F.when(F.col("lang") == name, F.col("count"))), F.lit(0)) + F.lit(0.5) for name in names]).cast("array<double>").alias("scores"))
+        by_gram = scratch.keep(by_gram)
+        known = {r["size"]: r["count"] for r in by_gram.groupBy("size").count().collect()}
+        totals = F.array(*[F.array(*[F.lit(sums.get((name, size), 0) + 0.5 * known.get(size, 0)) for name in names]) for size in range(max(ORDERS) + 1)])
+        scores = F.zip_with("scores", F.get(totals, F.col("size")), lambda count, total: F.log(count / total))
+        return names, scratch.keep(by_gram.select("size", "gram", "count", scores.alias("scores")), lasting=True)
+
+
+def score_words(words: DataFrame, model: DataFrame, languages: int, scratch: Scratch) -> DataFrame:
+    """word and its log frequency in each language (scores), by the longest pieces that are known.
+
+    words: word (distinct, its code points in 32 bits each). Those without a known piece are left out.
+    """
+
+    def pieces(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, bounds in text_groups(batches, "word"):
+            points, edge = np.frombuffer(data.tobytes(), np.uint32), bounds // 4
+            gram, word = grams(Words(points, edge, edge[:-1], edge[1:], np.arange(len(batch))), rolling_sums(points), order)
+            yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(word)), pa.array(gram)], ["word", "gram"])
+
+    found = []
     for order in ORDERS:
-        own = size == order
-        known, at = np.unique(gram[own], return_inverse=True)
-        table = np.full((len(known), len(names)), 0.5)
-        table[at, lang[own]] += count[own]
-        model[order] = known, np.log(table / table.sum(0)) if len(known) else table
-    return names, model
-
-
-def score_words(words: Words, model: dict[int, tuple[np.ndarray, np.ndarray]], languages: int) -> np.ndarray:
-    """For every word its log frequency in each language, by the longest pieces that are known."""
-    sums = rolling_sums(words.points)
-    whole, first, same = np.unique(grams(words, sums, 0)[0], return_index=True, return_inverse=True)
-    words = words._replace(start=words.start[first], end=words.end[first], text=words.text[first])
-    scores, open_words = np.zeros((len(whole), languages)), np.arange(len(whole))
-    for order in ORDERS:
-        known, table = model[order]
-        if not len(known) or not len(open_words):
-            continue
-        gram, word = grams(words._replace(start=words.start[open_words], end=words.end[open_words]), sums, order)
-        at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-        hit = known[at] == gram
-        many = np.bincount(word[hit], minlength=len(open_words))
-        for k in range(languages):
-            total = np.bincount(word[hit], table[at[hit], k], minlength=len(open_words))
-            scores[open_words, k] = total / np.maximum(many, 1)
-        open_words = open_words[many == 0]
-    return scores[same]
-
-
-def tell_languages(documents: DataFrame, languages: list[str], model: dict[int, tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+        if words.isEmpty():
+            break
+        cut = words.mapInArrow(lambda batches, order=order: pieces(order, batches), "word binary, gram long")
+        means = F.array(*[F.avg(F.col("scores")[k]) for k in range(languages)])
+        found.append(scratch.keep(cut.join(model.where(F.col("size") == order), "gram").groupBy("word").agg(means.alias("scores"))))
+        words = scratch.keep(words.join(found[-1], "word", "left_anti"))
+    return reduce(DataFrame.union, found) if found else words.withColumn("scores", F.array().cast("array<double>"))
+
+
+def tell_languages(documents: DataFrame, languages: list[str], model: DataFrame) -> DataFrame:
     """Per document row: doc_id, lang_pred and score, the share of the best language in the
     likelihood of all. Texts that are null or have no letter are ``und`` with score 0, and so
     are all texts if nothing was learned. Other columns are ignored."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    if not languages:
+        return documents.select("doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    frequent = (model.where("size = 0").orderBy(F.desc("count"), "gram").limit(max(SHARED_SCORES // len(languages), 1))
+                .select("gram", "scores").toArrow().combine_chunks().sort_by("gram"))
+    table = np.array(frequent.column("scores").combine_chunks().flatten()).reshape(-1, len(languages))
+    shared = documents.sparkSession.sparkContext.broadcast((frequent.column("gram").to_numpy(), table))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sums over the frequent words of each text, and its other words."""
+        known, table = shared.value
         for batch, data, bounds in text_groups(batches):
             words = find_words(data, bounds)
-            scores = score_words(words, shared.value, len(languages))
-            total = np.stack([np.bincount(words.text, scores[:, k], minlength=len(batch)) for k in range(len(languages))]
-                             or [np.zeros(len(batch))])
-            known = (np.bincount(words.text, minlength=len(batch)) > 0) & (len(languages) > 0)
-            best = total.argmax(0)
-            share = 1 / np.exp(total - total.max(0)).sum(0)
+            gram = grams(words, rolling_sums(words.points), 0)[0]
+            at = np.minimum(np.searchsorted(known, gram), max(len(known) - 1, 0))
+            hit = known[at] == gram if len(known) else np.zeros(len(gram), bool)
+            total = np.stack([np.bincount(words.text[hit], table[at[hit], k], minlength=len(batch)) for k in range(len(languages))], 1)
+            length = (words.end - words.start)[~hit]
+            upto = np.concatenate(([0], np.cumsum(4 * length))).astype(np.int32)
+            points = np.ascontiguousarray(words.points[ragged(words.start[~hit], length)], np.uint32)
+            others = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(upto), pa.py_buffer(points)])
+            of = np.concatenate(([0], np.cumsum(np.bincount(words.text[~hit], minlength=len(batch))))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
-                 pa.array(np.where(known, share, 0.0))], ["doc_id", "lang_pred", "score"])
-
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, lang_pred string, score double")
+                [batch.column("row"), batch.column("doc_id"), pa.array(np.bincount(words.text, minlength=len(batch)) > 0),
+                 pa.array(list(total.astype(float)), pa.list_(pa.float64())), pa.ListArray.from_arrays(pa.array(of), others)], ["row", "doc_id", "has_words", "total", "others"])
+
+    with Scratch(documents.sparkSession, "tell-languages") as scratch:
+        told = scratch.keep(documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+                            .mapInArrow(rows, "row long, doc_id long, has_words boolean, total array<double>, others array<binary>"))
+        others = told.select("row", F.explode("others").alias("word"))
+        scored = score_words(scratch.keep(others.select("word").distinct()), model, len(languages), scratch)
+        more = others.join(scored, "word").groupBy("row").agg(F.array(*[F.sum(F.col("scores")[k]) for k in range(len(languages))]).alias("more"))
+        total = F.when(F.col("more").isNull(), F.col("total")).otherwise(F.zip_with("total", "more", lambda a, b: a + b))
+        sums = told.join(more, "row", "left").select("doc_id", "has_words", total.alias("total")).withColumn("most", F.array_max("total"))
+        share = 1 / F.aggregate("total", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("most")))
+        best = F.get(F.array(*map(F.lit, languages)), (F.array_position("total", F.col("most")) - 1).cast("int"))
+        return scratch.keep(sums.select("doc_id", F.when(F.col("has_words"), best).otherwise(UNKNOWN).alias("lang_pred"),
+                                        F.when(F.col("has_words"), share).otherwise(0.0).alias("score")), lasting=True)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

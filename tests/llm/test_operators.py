@@ -226,6 +226,15 @@ def test_language_and_toxicity_hold_on_unseen_documents(spark, data_root):
     assert scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_a_rare_language_stays_known_beside_a_large_one(spark):
+    letters = np.random.default_rng(6).integers(97, 123, (60_000, 8), np.uint8)
+    large = " ".join(bytes(word).decode() for word in letters)
+    texts = spark.createDataFrame([(1, large, "aa"), (2, large, "aa"), (3, "καλημερα κοσμε", "bb")], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame([(1, "κοσμε"), (2, "καλημερες"), (3, large[:50]), (4, "..."), (4, None)], "doc_id long, text string")
+    told = language.tell_languages(asked, *language.learn_languages(texts)).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in told) == [(1, "bb"), (2, "bb"), (3, "aa"), (4, "und"), (4, "und")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, lang string, toxic int")
     assert similarity.similar_groups(none).count() == 0
