@@ -10,7 +10,7 @@ No suffix array spans the corpus. Every 100-byte string has an anchor, the 40 by
 the smallest hash, so equal strings have equal anchors. Anchors that occur once need no
 further look. Strings with the others are first compared within the task that reads them,
 which leaves one copy of a passage however often it is repeated, and then brought together
-by anchor.
+by anchor, or by the whole string where an anchor is very common.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ ANCHOR_BYTES = 40
 COUNTED_BYTES = 1 << 18
 #: So many strings, each of about 130 bytes, are ordered together.
 STRINGS_PER_GROUP = 20_000
+#: Strings whose anchor occurs more often, as in a common phrase, are brought together by all their bytes.
+COMMON_ANCHOR = 2_000
 
 
 def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -93,6 +95,14 @@ def repeated(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.nd
     return out
 
 
+def meeting_keys(data: np.ndarray, starts: np.ndarray, anchors: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """What brings equal strings together: the hash of the anchor, or of the whole string if the anchor is common."""
+    keys = anchors.copy()
+    if common.any():
+        keys[common] = span_hashes(rolling_sums(data), starts[common], starts[common] + MATCH_BYTES).view(np.int64)
+    return keys
+
+
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, bounds in text_groups(batches, group_bytes=COUNTED_BYTES):
         _, anchor, hashes = find_anchors(data, bounds)
@@ -118,6 +128,7 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     scratch.release()
     groups = math.ceil((counts.agg(F.sum("count")).first()[0] or 0) / STRINGS_PER_GROUP) or 1
     shared = documents.sparkSession.sparkContext.broadcast(build_filter(counts.select("anchor")))
+    often = documents.sparkSession.sparkContext.broadcast(build_filter(counts.where(F.col("count") > COMMON_ANCHOR).select("anchor")))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Runs of strings with the same anchor; those with an earlier copy in this task come without bytes."""
@@ -131,7 +142,8 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
                 continue
             text = text_of(starts, bounds)
             gone = repeated(data, starts, ids[text], starts - bounds[text])
-            opens = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))))
+            common = may_contain(often.value, hashes[places])[at][open_strings]
+            opens = np.flatnonzero(common | np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))))
             many = np.diff(np.append(opens, len(starts)))
             known = np.logical_and.reduceat(gone, opens)
             # What is known to repeat needs no comparison, so its runs join up and go anywhere.
@@ -139,11 +151,12 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
             kept = np.flatnonzero(np.concatenate(([True], ~joins)))
             opens, many, known = opens[kept], np.add.reduceat(many, kept), known[kept]
             first, length = starts[opens], many + MATCH_BYTES - 1
+            keys = meeting_keys(data, first, hashes[anchor[opens]], common[opens] & ~known)
             sent = np.where(known, 0, length)
             upto = np.concatenate(([0], np.cumsum(sent))).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(upto), pa.py_buffer(data[ragged(first, sent)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(known, ids[text[opens]], hashes[anchor[opens]])), pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
+                [pa.array(np.where(known, ids[text[opens]], keys)), pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
                 ["anchor", "doc_id", "start", "many", "bytes"])
 
     def compare(rows: pa.Table) -> pa.Table:

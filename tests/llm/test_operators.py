@@ -71,6 +71,18 @@ def test_repeats_equal_brute_force(documents):
     assert {r.doc_id: bytes(r.repeats.kept) for r in out.collect()} == want
 
 
+def test_repeats_with_common_anchors_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ANCHOR", 1)
+    test_repeats_equal_brute_force(documents)
+
+
+def test_strings_around_a_common_phrase_do_not_all_meet():
+    phrase = "Read more about this on our pages, every day. "
+    data = np.frombuffer("".join(phrase + t[:54] for t in [*sentences(8, 20), sentences(8, 1)[0]]).encode(), np.uint8)
+    keys = repeats.meeting_keys(data, np.arange(21) * 100, np.full(21, 5), np.ones(21, bool))
+    assert len(set(keys.tolist())) == 20 and keys[0] == keys[20]
+
+
 def test_tokens_equal_the_tokenizers_library(documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own, vocabulary = Tokenizer.from_file(path), bpe.read_vocabulary(path)
