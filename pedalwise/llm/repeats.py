@@ -1,12 +1,9 @@
 """Remove passages that repeat what an earlier document, or the same one, has already said.
 
-A byte goes if a string of 100 bytes that covers it also starts at an earlier position. This
-is read from longest-previous-factor arrays: with all suffixes in order, the nearest suffixes
-with a smaller position show the longest earlier match of each. As only matches of at least
-100 bytes count, suffixes are ordered by their first 100 bytes and equal ones by position, so
-that the neighbour before a suffix is that earlier match whenever there is one.
+A byte goes if a string of 100 bytes that covers it also starts at an earlier position. Strings
+with equal 64-bit hashes count as equal; in order of position, all but the first are repeats.
 
-No suffix array spans the corpus. Every 100-byte string has an anchor, the 40 bytes in it with
+Every 100-byte string has an anchor, the 40 bytes in it with
 the smallest hash, so equal strings have equal anchors. Anchors that occur once need no
 further look. Strings with the others are first compared within the task that reads them,
 which leaves one copy of a passage however often it is repeated, and then brought together
