@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pedalwise.llm import bpe, chat, contamination, language, licences, repeats, similarity, toxicity, url_rules, vectors
 
 ODD_TEXTS = [None, "", " \n\t", "one", "one two three", "Ünï çødé 😀 " * 5, "aaaa " * 400]
@@ -54,6 +55,12 @@ def test_similar_groups_equal_all_pairs(documents):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_repeated_rows_stay_once(spark):
+    one, other = sentences(9, 2)
+    docs = spark.createDataFrame([(1, one), (1, one), (2, other), (3, one)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 2]
+
+
 def test_repeats_equal_brute_force(documents):
     texts = {i: t.encode() for i, t in texts_of(documents).items()}
     first, want = {}, {}
