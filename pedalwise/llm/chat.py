@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
+#: Scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar", "Tibetan"))
 
 
 def escape(text: Column) -> Column:
@@ -30,8 +32,9 @@ def unescape(text: Column) -> Column:
 
 
 def count_tokens(text: Column) -> Column:
-    """Words and single other signs, a close upper guide to subword counts of plain prose."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+    """An estimate of subword counts, on the high side for prose: one for each letter of scripts
+    without spaces, for up to four letters or digits of other words, and for each other sign."""
+    return F.regexp_count(text, F.lit(rf"[{UNSPACED}]|[\p{{L}}\p{{N}}&&[^{UNSPACED}]]{{1,4}}|[^\s\p{{L}}\p{{N}}]"))
 
 
 def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,

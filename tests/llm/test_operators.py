@@ -147,6 +147,11 @@ def test_chat_windows_read_back_whole(spark, window_tokens):
         assert list(back[conv].targets) == [text for role, text in want if role == "assistant"]
 
 
+def test_long_words_and_unspaced_scripts_count_as_many_tokens(spark):
+    texts = spark.createDataFrame([(1, "漢字" * 500), (2, "a" * 400), (3, "one two, 3")], "id long, text string")
+    assert {r.id: r.n for r in texts.select("id", chat.count_tokens(F.col("text")).alias("n")).collect()} == {1: 1000, 2: 100, 3: 4}
+
+
 def test_the_longest_url_rule_decides(spark):
     urls = ["https://a.EXAMPLE.org/es/1", "https://example.org/x", "http://b.com/de/", "no url", None, "https://notexample.org/es/", "x://c.com"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
