@@ -33,8 +33,8 @@ from pedalwise.llm.text_bytes import mix, rolling_sums, runs, span_hashes, text_
 SHINGLE_WORDS = 5
 #: Documents link at this similarity, in percent.
 PERCENT = 75
-#: So many of the most frequent shingles are known by their count; the order only affects speed.
-FREQUENT_SHINGLES = 1 << 17
+#: Shingles are counted in so many cells, in blocks of COUNT_BLOCK; the order only affects speed.
+COUNT_CELLS, COUNT_BLOCK = 1 << 23, 1 << 13
 MOST_MATCHES = 8
 #: Comparing two texts costs about as much as so many rows of the candidate join.
 COMPARISON_COST = 50
@@ -76,40 +76,53 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return shingle[new], np.searchsorted(text[new], np.arange(len(bounds)))
 
 
-def _count_repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that a task sees in more than one document, with their counts so far."""
-    waiting: list[np.ndarray] = []
+def cells_of(shingle: np.ndarray) -> np.ndarray:
+    """The counting cell of each shingle; shingles that share one are told apart by nothing else."""
+    return (shingle.view(np.uint64) >> np.uint64(64 - COUNT_CELLS.bit_length() + 1)).astype(np.int64)
 
-    def counted() -> pa.RecordBatch:
-        shingle, count = np.unique(np.concatenate(waiting), return_counts=True)
-        waiting.clear()
-        return pa.RecordBatch.from_arrays([pa.array(shingle[count > 1]), pa.array(count[count > 1])], ["shingle", "count"])
 
+def _count_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents of a task have a shingle of each cell, up to 255, by block of cells."""
+    counts = np.zeros(COUNT_CELLS, np.uint32)
     for _, data, bounds in text_groups(batches):
-        waiting.append(shingle_sets(data, bounds)[0])
-        if sum(map(len, waiting)) > 2_000_000:
-            yield counted()
-    if waiting:
-        yield counted()
+        cell, count = np.unique(cells_of(shingle_sets(data, bounds)[0]), return_counts=True)
+        counts[cell] += count.astype(np.uint32)
+    blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNT_BLOCK)
+    used = np.flatnonzero(blocks.any(1))
+    for first in range(0, len(used), 256):
+        part = used[first:first + 256]
+        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([blocks[i].tobytes() for i in part], pa.binary())], ["block", "counts"])
+
+
+def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sum of the counts for each block; a task holds one array for each of its blocks."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts.as_buffer(), np.uint8).astype(np.uint32)
+    for block, counts in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()], pa.binary())], ["block", "counts"])
+
 
+def count_shingles(documents: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each cell are, about, above what an average cell has.
 
-def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles in ascending order, and in how many documents they are, about."""
-    rows = (documents.select("text").mapInArrow(_count_repeated, "shingle long, count long")
-            .groupBy("shingle").agg(F.sum("count").alias("count"))
-            .orderBy(F.desc("count"), "shingle").limit(FREQUENT_SHINGLES).toArrow())
-    shingle, count = rows.column(0).to_numpy(), rows.column(1).to_numpy()
-    order = np.argsort(shingle)
-    return shingle[order], count[order]
+    Every shingle of every document is counted, in a sketch of fixed size that tasks add up.
+    """
+    kind = "block long, counts binary"
+    counts = np.zeros((COUNT_CELLS // COUNT_BLOCK, COUNT_BLOCK), np.uint32)
+    sums = documents.select("text").mapInArrow(_count_in_cells, kind).repartition("block").mapInArrow(_add_blocks, kind)
+    for row in sums.collect():
+        counts[row.block] = np.frombuffer(row.counts, np.uint32)
+    return np.maximum(counts.ravel(), int(counts.mean())) - np.uint32(int(counts.mean()))
 
 
-def choose_prefixes(shingle: np.ndarray, bounds: np.ndarray, frequent: np.ndarray,
+def choose_prefixes(shingle: np.ndarray, bounds: np.ndarray,
                     counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Which shingles each set is looked up by: their places, their sets, their ranks in the
     global order, and how many of them each set must share with a partner."""
     size = np.diff(bounds)
-    at = np.minimum(np.searchsorted(frequent, shingle), max(len(frequent) - 1, 0))
-    partners = np.where(frequent[at] == shingle, counts[at] - 1, 0) if len(frequent) else np.zeros(len(shingle), np.int64)
+    partners = counts[cells_of(shingle)].astype(np.int64)
     text = np.repeat(np.arange(len(size)), size)
     order = np.lexsort((shingle, partners, text))
     below = np.concatenate(([0], np.cumsum(partners[order])))
@@ -128,14 +141,14 @@ def choose_prefixes(shingle: np.ndarray, bounds: np.ndarray, frequent: np.ndarra
     return order[inside], text[inside], rank[inside], matches
 
 
-def prefix_rows(documents: DataFrame, frequent: Broadcast) -> DataFrame:
+def prefix_rows(documents: DataFrame, counts: Broadcast) -> DataFrame:
     """One row per document and shingle of its prefix: shingle, doc_id, n (set size), rest (how
     many shingles of the set come later in the global order) and matches."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in text_groups(batches):
             shingle, per_text = shingle_sets(data, bounds)
-            place, text, rank, matches = choose_prefixes(shingle, per_text, *frequent.value)
+            place, text, rank, matches = choose_prefixes(shingle, per_text, counts.value)
             size = np.diff(per_text)[text]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(shingle[place]), batch.column("doc_id").take(pa.array(text)),
@@ -240,8 +253,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     known = documents.where("doc_id is not null")
     with Scratch(spark, "similar-groups") as scratch:
-        frequent = spark.sparkContext.broadcast(frequent_shingles(documents))
-        rows = prefix_rows(known, frequent)
+        rows = prefix_rows(known, spark.sparkContext.broadcast(count_shingles(documents)))
         shared = rows.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
         in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
         prefixes = scratch.keep(rows.join(shared, "shingle").withColumn("upto", F.row_number().over(in_order)))

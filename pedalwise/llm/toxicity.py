@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.llm.text_bytes import rolling_sums, span_hashes, text_groups
@@ -26,12 +26,16 @@ from pedalwise.llm.words import Words, find_words
 
 #: Training takes at most so many labelled documents of each class, chosen by a hash of their id.
 TRAINING_DOCUMENTS = 1500
+#: Of these, as many as have so many characters together, and none with more than a hundredth of that.
+TRAINING_CHARACTERS = 8_000_000
 #: Besides the whole word, its beginnings of these lengths are evidence.
 BEGINNINGS = (8, 7, 6, 5)
 #: A word is labelled toxic when the log odds of one of its pieces for toxic documents surely reach
 #: this: so many standard errors below the estimate, which keeps out what is merely rare.
 TOXIC_LOG_ODDS, STANDARD_ERRORS = 1.1, 2.5
 ROUNDS = 15
+#: Learning takes so many texts, or chains of words, at once, which bounds its memory.
+TEXTS_AT_ONCE, CHAINS_AT_ONCE = 250, 2000
 #: Tag chains are cut after so many words, and at the end of each text.
 CHAIN_WORDS = 64
 REJECT_AT = 0.7
@@ -99,6 +103,17 @@ def marginals(evidence: np.ndarray, links: np.ndarray, start: np.ndarray, length
     return joint[:, 1] / joint.sum(1), pairs
 
 
+def marginals_in_parts(evidence: np.ndarray, links: np.ndarray, start: np.ndarray, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same as ``marginals`` for chains in the order of their words, some of them at a time."""
+    toxic, pairs = np.zeros(len(evidence)), np.zeros((2, 2))
+    for first in range(0, len(start), CHAINS_AT_ONCE):
+        begin, size = start[first:first + CHAINS_AT_ONCE], length[first:first + CHAINS_AT_ONCE]
+        words = slice(begin[0], begin[-1] + size[-1])
+        toxic[words], more = marginals(evidence[words], links, begin - begin[0], size)
+        pairs += more
+    return toxic, pairs
+
+
 def document_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.ndarray:
     """Per text: 1, the highest probability of a word, and the log of the expected toxic words."""
     highest = np.zeros(texts)
@@ -108,27 +123,38 @@ def document_features(toxic: np.ndarray, text: np.ndarray, texts: int) -> np.nda
 
 def learn(texts: pa.Table) -> Tagger:
     """Fit the field and the document score on labelled texts (text, toxic)."""
-    found, label, seen = [], np.array(texts.column("toxic").to_pylist(), float), 0
+    label, seen, distinct = np.array(texts.column("toxic").to_pylist(), float), 0, 0
+    pieces_of, word, text = [], [], []  # the pieces of distinct words; which word each one in the texts is
     for batch, data, bounds in text_groups(iter(texts.to_batches())):
         words = find_words(data, bounds)
         pieces, same = word_pieces(words)
-        found.append((pieces[same], words.text + seen))
-        seen += len(batch)
-    pieces, text = (np.concatenate(x) for x in zip(*found)) if found else (np.zeros((0, 1), np.int64), np.zeros(0, np.int64))
+        pieces_of.append(pieces)
+        word.append((same + distinct).astype(np.int32))
+        text.append((words.text + seen).astype(np.int32))
+        seen, distinct = seen + len(batch), distinct + len(pieces)
+    pieces, word, text = (np.concatenate(x) if x else np.zeros(empty, np.int32)
+                          for x, empty in ((pieces_of, (0, 1 + len(BEGINNINGS))), (word, 0), (text, 0)))
+    _, first, same = np.unique(pieces[:, 0], return_index=True, return_inverse=True)
+    pieces, word = pieces[first], same.astype(np.int32)[word]
 
     # In how many toxic and clean documents each piece is, and what that says about its words.
     known, at = np.unique(pieces, return_inverse=True)
     at = at.reshape(pieces.shape)
-    in_text = np.unique(at * max(seen, 1) + text[:, None])
-    piece, of = in_text // max(seen, 1), in_text % max(seen, 1)
     share = (label.sum() + 1) / (len(label) + 2)
-    toxic_texts = np.bincount(piece, label[of], minlength=len(known)) + share
-    clean_texts = np.bincount(piece, 1 - label[of], minlength=len(known)) + 1 - share
+    toxic_texts, clean_texts = np.full(len(known), share), np.full(len(known), 1 - share)
+    said = np.unique(text * np.int64(max(len(pieces), 1)) + word)
+    parts = np.searchsorted(said, np.arange(0, seen + TEXTS_AT_ONCE, TEXTS_AT_ONCE) * len(pieces))
+    for part in np.split(said, parts[1:-1]):  # whole texts, so that each counts once for a piece
+        of, which = np.divmod(part, max(len(pieces), 1))
+        of, piece = np.divmod(np.unique(of[:, None] * len(known) + at[which]), max(len(known), 1))
+        toxic_texts += np.bincount(piece, label[of], minlength=len(known))
+        clean_texts += np.bincount(piece, 1 - label[of], minlength=len(known))
     odds = np.log(toxic_texts / clean_texts) - np.log(share / (1 - share))
     surely = np.where(known != 0, odds - STANDARD_ERRORS * np.sqrt(1 / toxic_texts + 1 / clean_texts), -np.inf)
-    tag = ((surely[at].max(1, initial=-np.inf) >= TOXIC_LOG_ODDS) & (label[text] == 1)).astype(float)
+    tag = ((surely[at].max(1, initial=-np.inf) >= TOXIC_LOG_ODDS)[word] & (label[text] == 1)).astype(float)
 
-    own = np.flatnonzero((np.bincount(at.ravel(), minlength=len(known)) >= 3) & (known != 0))
+    times = np.bincount(at.ravel(), np.repeat(np.bincount(word, minlength=len(pieces)), pieces.shape[1]), minlength=len(known))
+    own = np.flatnonzero((times >= 3) & (known != 0))
     place = np.full(len(known), len(own))
     place[own] = np.arange(len(own))
     feature, width = place[at], pieces.shape[1]
@@ -139,18 +165,19 @@ def learn(texts: pa.Table) -> Tagger:
     true_pairs = np.bincount((2 * tag[later - 1] + tag[later]).astype(int), minlength=4).reshape(2, 2)
 
     def by_piece(value: np.ndarray) -> np.ndarray:
-        return np.bincount(feature.ravel(), np.repeat(value, width), minlength=len(own) + 1)[:-1]
+        by_word = np.bincount(word, value, minlength=len(pieces))
+        return np.bincount(feature.ravel(), np.repeat(by_word, width), minlength=len(own) + 1)[:-1]
 
     many, tagged = by_piece(np.ones(len(text))), by_piece(tag)
     any_word, links = np.log((tag.sum() + 0.05) / (len(tag) - tag.sum() + 1)), np.zeros((2, 2))
     weight = np.append((np.log((tagged + 0.05) / (many - tagged + 1)) - any_word) / width, 0.0)
     for _ in range(ROUNDS if len(text) else 0):
-        toxic, pairs = marginals(any_word + weight[feature].sum(1), links, start, length)
+        toxic, pairs = marginals_in_parts(any_word + weight[feature].sum(1)[word], links, start, length)
         weight[:-1] += (by_piece(tag - toxic) - 0.02 * weight[:-1]) / (many + 1)
         any_word += (tag - toxic).mean()
         links += (true_pairs - pairs) / max(len(later), 1)
 
-    toxic, _ = marginals(any_word + weight[feature].sum(1), links, start, length)
+    toxic, _ = marginals_in_parts(any_word + weight[feature].sum(1)[word], links, start, length)
     features, document = document_features(toxic, text, len(label)), np.zeros(3)
     for _ in range(25 if len(label) else 0):
         p = 1 / (1 + np.exp(-features @ document))
@@ -166,7 +193,10 @@ def learn_from(documents: DataFrame, labels: DataFrame) -> Tagger:
     for toxic in (0, 1):
         part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCUMENTS)
         chosen = part if chosen is None else chosen.union(part)
-    return learn(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").orderBy("doc_id").select("text", "toxic").toArrow())
+    texts = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("size", F.coalesce(F.length("text"), F.lit(0)))
+             .where(F.col("size") <= TRAINING_CHARACTERS // 100))
+    upto = F.sum("size").over(Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return learn(texts.withColumn("upto", upto).where(F.col("upto") <= TRAINING_CHARACTERS).orderBy("doc_id").select("text", "toxic").toArrow())
 
 
 def score_group(field: Tagger, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Words, np.ndarray]:

@@ -15,9 +15,9 @@ from pedalwise.llm.text_bytes import runs, text_of
 @lru_cache(maxsize=1)
 def _letters() -> tuple[np.ndarray, np.ndarray]:
     """For every code point: is it a letter or a mark on one, and its lower-case form if that is one sign."""
-    signs = [chr(i) for i in range(sys.maxunicode + 1)]
-    is_letter = np.fromiter((unicodedata.category(c)[0] in "LM" for c in signs), bool, len(signs))
-    lowered = np.fromiter((ord(low) if len(low := c.lower()) == 1 else i for i, c in enumerate(signs)), np.uint32, len(signs))
+    signs = sys.maxunicode + 1
+    is_letter = np.fromiter((unicodedata.category(c)[0] in "LM" for c in map(chr, range(signs))), bool, signs)
+    lowered = np.fromiter((ord(low) if len(low := chr(i).lower()) == 1 else i for i in range(signs)), np.uint32, signs)
     return is_letter, lowered
 
 
