@@ -35,6 +35,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Shingles are counted in so many cells, in blocks of COUNT_BLOCK; the order only affects speed.
 COUNT_CELLS, COUNT_BLOCK = 1 << 23, 1 << 13
+#: Bits that sum up a set, to tell many sets apart without their shingles.
+SIGNATURE_BITS = 1024
 MOST_MATCHES = 8
 #: Comparing two texts costs about as much as so many rows of the candidate join.
 COMPARISON_COST = 50
@@ -81,17 +83,34 @@ def cells_of(shingle: np.ndarray) -> np.ndarray:
     return (shingle.view(np.uint64) >> np.uint64(64 - COUNT_CELLS.bit_length() + 1)).astype(np.int64)
 
 
-def _count_in_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many documents of a task have a shingle of each cell, up to 255, by block of cells."""
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each document, with its set's size and signature; then, by block of cells, how
+    many documents of the task have a shingle of each cell, up to 255.
+
+    A bit of the signature tells whether an odd number of the set's shingles belong to it.
+    """
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("signature", pa.list_(pa.int64())),
+                        ("block", pa.int64()), ("counts", pa.binary())])
+
+    def rows(**columns: pa.Array) -> pa.RecordBatch:
+        length = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(length, f.type)) for f in schema], schema=schema)
+
     counts = np.zeros(COUNT_CELLS, np.uint32)
-    for _, data, bounds in text_groups(batches):
-        cell, count = np.unique(cells_of(shingle_sets(data, bounds)[0]), return_counts=True)
+    for batch, data, bounds in text_groups(batches):
+        shingle, per_text = shingle_sets(data, bounds)
+        cell, count = np.unique(cells_of(shingle), return_counts=True)
         counts[cell] += count.astype(np.uint32)
+        size = np.diff(per_text)
+        bit = np.repeat(np.arange(len(size)), size) * SIGNATURE_BITS + (shingle & (SIGNATURE_BITS - 1))
+        signature = np.packbits(np.bincount(bit, minlength=len(size) * SIGNATURE_BITS) & 1).view(np.int64)
+        words = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)), pa.array(signature))
+        yield rows(doc_id=batch.column("doc_id").cast(pa.int64()), n_shingles=pa.array(size), signature=words)
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNT_BLOCK)
     used = np.flatnonzero(blocks.any(1))
     for first in range(0, len(used), 256):
         part = used[first:first + 256]
-        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array([blocks[i].tobytes() for i in part], pa.binary())], ["block", "counts"])
+        yield rows(block=pa.array(part), counts=pa.array([blocks[i].tobytes() for i in part], pa.binary()))
 
 
 def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,15 +123,13 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()], pa.binary())], ["block", "counts"])
 
 
-def count_shingles(documents: DataFrame) -> np.ndarray:
+def count_shingles(blocks: DataFrame) -> np.ndarray:
     """In how many documents the shingles of each cell are, about, above what an average cell has.
 
     Every shingle of every document is counted, in a sketch of fixed size that tasks add up.
     """
-    kind = "block long, counts binary"
     counts = np.zeros((COUNT_CELLS // COUNT_BLOCK, COUNT_BLOCK), np.uint32)
-    sums = documents.select("text").mapInArrow(_count_in_cells, kind).repartition("block").mapInArrow(_add_blocks, kind)
-    for row in sums.collect():
+    for row in blocks.repartition("block").mapInArrow(_add_blocks, "block long, counts binary").collect():
         counts[row.block] = np.frombuffer(row.counts, np.uint32)
     return np.maximum(counts.ravel(), int(counts.mean())) - np.uint32(int(counts.mean()))
 
@@ -205,8 +222,8 @@ def _unconnected(prefixes: DataFrame, components: DataFrame) -> DataFrame:
     rows = (prefixes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
             .withColumn("component", F.coalesce("component", "doc_id")))
     sizes = rows.groupBy("shingle", "component").agg(
-        F.count("*").alias("count"), F.min(F.struct(F.xxhash64("shingle", "doc_id"), "doc_id", "n", "rest", "upto")).alias("member"))
-    mixed = (sizes.groupBy("shingle").agg(F.max(F.struct("count", "component", "member")).alias("most"), F.count("*").alias("parts"))
+        F.count("*").alias("count"), F.max("shared").alias("shared"), F.min(F.struct(F.xxhash64("shingle", "doc_id"), "doc_id", "n", "rest", "upto")).alias("member"))
+    mixed = (sizes.groupBy("shingle").agg(F.max(F.struct("count", "shared", "component", "member")).alias("most"), F.count("*").alias("parts"))
              .where("parts > 1").select("shingle", F.col("most.component").alias("largest"), F.col("most.member").alias("member")))
     return rows.join(mixed, "shingle")
 
@@ -220,18 +237,30 @@ def _can_reach(a: str, b: str) -> Column:
     return 100 * most >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n") - most)
 
 
-def _open_pairs(rows: DataFrame) -> DataFrame:
+def _differ_little(a: str, b: str) -> Column:
+    """Whether the signatures leave room for enough in common.
+
+    Each differing bit stands for a shingle at least that only one of the sets has, and similar
+    sets have at most a seventh of their sizes' sum of those.
+    """
+    differing = sum((F.bit_count(F.col(f"{a}.signature")[i].bitwiseXOR(F.col(f"{b}.signature")[i])) for i in range(SIGNATURE_BITS // 64)), F.lit(0))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
+def _open_pairs(rows: DataFrame, summaries: DataFrame) -> DataFrame:
     """All pairs (a, b) in different components that share enough of their prefixes.
 
     Prefixes hold all shingles in common up to the last shared one, so two documents have in
     common at most those and what follows it. Different texts under one id are told apart by
     their set sizes.
     """
+    signatures = summaries.select("doc_id", F.col("n_shingles").cast("int").alias("n"), "signature").dropDuplicates(["doc_id", "n"])
+    rows = rows.join(signatures, ["doc_id", "n"])
     one, other = rows.where("component <> largest").alias("one"), rows.alias("other")
     return (one.join(other, (F.col("one.shingle") == F.col("other.shingle"))
                      & (F.col("one.component") != F.col("other.component"))
                      & ((F.col("other.component") == F.col("other.largest")) | (F.col("one.doc_id") < F.col("other.doc_id")))
-                     & _can_reach("one", "other"))
+                     & _can_reach("one", "other") & _differ_little("one", "other"))
             .groupBy(F.least("one.doc_id", "other.doc_id").alias("a"), F.greatest("one.doc_id", "other.doc_id").alias("b"),
                      F.least("one.n", "other.n").alias("smaller"), F.greatest("one.n", "other.n").alias("larger"))
             .agg(F.count("*").alias("shared"), F.min(F.least("one.matches", "other.matches")).alias("matches"),
@@ -253,15 +282,21 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     spark = documents.sparkSession
     known = documents.where("doc_id is not null")
     with Scratch(spark, "similar-groups") as scratch:
-        rows = prefix_rows(known, spark.sparkContext.broadcast(count_shingles(documents)))
+        seen = scratch.keep(documents.select("doc_id", "text").mapInArrow(
+            _summarise, "doc_id long, n_shingles long, signature array<long>, block long, counts binary"))
+        counts = count_shingles(seen.where("block is not null").select("block", "counts"))
+        summaries = seen.where("block is null").select("doc_id", "n_shingles", "signature")
+        rows = prefix_rows(known, spark.sparkContext.broadcast(counts))
         shared = rows.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
         in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
-        prefixes = scratch.keep(rows.join(shared, "shingle").withColumn("upto", F.row_number().over(in_order)))
+        prefixes = scratch.keep(rows.join(shared, "shingle").withColumns({
+            "upto": F.row_number().over(in_order), "shared": F.count("*").over(Window.partitionBy("doc_id"))}))
         scratch.release()
 
         # Each document meets one member of the largest component for each of its shingles: at
-        # first a single document, the same for all, and later another one for each shingle. This
-        # connects nearly all that belong together at a cost in proportion to the rows.
+        # first the document that shares most of its prefix, as the original of many copies does,
+        # and later another one for each shingle. This connects nearly all that belong together at
+        # a cost in proportion to the rows.
         links = spark.createDataFrame([], "a long, b long")
         components = spark.createDataFrame([], "id long, component long")
         for _ in range(MEETINGS):
@@ -275,19 +310,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
             scratch.release()
 
         rows = scratch.keep(_unconnected(prefixes, components).drop("member"))
-        links = links.union(scratch.keep(similar_pairs(scratch.keep(_open_pairs(rows)), known)))
+        links = links.union(scratch.keep(similar_pairs(scratch.keep(_open_pairs(rows, summaries)), known)))
         components = connected_components(links, scratch)
-        sizes = documents.select("doc_id", "text").mapInArrow(_set_sizes, "doc_id long, n_shingles long")
-        return (sizes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+        return (summaries.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
                 .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).checkpoint())
 
 
-def _set_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch, data, bounds in text_groups(batches):
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(shingle_sets(data, bounds)[1]))],
-                                         ["doc_id", "n_shingles"])
-
-
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies that every document belongs to."""
     return similar_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))
