@@ -28,6 +28,17 @@ def exact_mean(col: Column | str, digits: int = 6) -> Column:
     return F.try_divide(F.try_divide(F.sum(fixed).cast("double"), F.count(fixed).cast("double")), F.lit(float(10 ** digits)))
 
 
+def exact_mean_parts(name: str, digits: int = 6) -> list[Column]:
+    """The sum and the count behind ``exact_mean`` of a column, to be added up further."""
+    fixed = _fixed_point(name, digits)
+    return [F.sum(fixed).alias(f"{name}_sum"), F.count(fixed).alias(f"{name}_count")]
+
+
+def exact_mean_of_parts(name: str, digits: int = 6) -> Column:
+    """``exact_mean`` from the sums of its parts."""
+    return F.try_divide(F.try_divide(F.sum(f"{name}_sum").cast("double"), F.sum(f"{name}_count").cast("double")), F.lit(float(10 ** digits)))
+
+
 def exact_sum(col: Column | str, digits: int = 6) -> Column:
     """Sum in the same fixed point as ``exact_mean``; 0 when there are no values."""
     return F.coalesce(F.sum(_fixed_point(col, digits)).cast("double") / F.lit(float(10 ** digits)), F.lit(0.0))

@@ -2,30 +2,26 @@
 
 A data folder holds the ``hourly_counts``, ``feed_files``, ``stations`` and
 ``systems`` Parquet tables. Every job reads whole tables. Jobs that keep a table
-publish it, in place of the previous one, in the store ``pedalwise/tables`` under the
-session's shared checkpoint folder; exports use a fresh folder there.
+publish it, in place of the previous one, in the lasting store (``session.store_dir``);
+exports use a fresh folder under the session's shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pedalwise.operators import dedupe, forecast, planning, quality, reports, rollups, validation
+from pedalwise.operators import anomalies, dedupe, estimates, forecast, planning, quality, reports, rollups, series, validation
 from pedalwise.plans import hourly_job
 from pedalwise.plans.stages import side_table, stages
 from pedalwise.schema import FULL_SCHEMA
-from pedalwise.session import checkpoint_dir, work_dir
+from pedalwise.session import store_dir, work_dir
 from pedalwise.sources import json_snapshot, store
 from pedalwise.sources.csv_feed import csv_feed_roundtrip as _csv_roundtrip
 
 
-def _table_store(spark: SparkSession) -> str:
-    return f"{checkpoint_dir(spark)}/pedalwise/tables"
-
-
 def _published(df: DataFrame, name: str) -> DataFrame:
     """Replace a table of the store with these rows, and read them from there."""
-    path = store.publish(df, _table_store(df.sparkSession), name)
+    path = store.publish(df, store_dir(df.sparkSession), name)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -382,6 +378,55 @@ def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.forecast_demand(stages(spark, data_dir, ["cnt", "temp"]).full)
 
 
+def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures for every combination of the dashboard's filters."""
+    return planning.dashboard_filter_totals(stages(spark, data_dir, ["cnt", "temp"]).full)
+
+
+def date_range_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations and typical rentals per system and range of days, from daily summaries that are published first."""
+    summaries = _published(estimates.daily_summaries(stages(spark, data_dir, ["cnt"]).full), "daily_sketches")
+    return estimates.date_range_estimates(summaries)
+
+
+# ---------------------------------------------------------------- series and second looks
+
+SERIES_USES = ["cnt", "casual", "registered", "temp", "hum", "windspeed"]
+
+
+def complete_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of each station from its first to its last."""
+    st = stages(spark, data_dir, SERIES_USES)
+    return series.complete_hourly_series(st.full, st.hourly_counts)
+
+
+def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly rows with missing weather taken from their system's latest known hour."""
+    return series.weather_gap_fill(stages(spark, data_dir, ["temp", "atemp", "hum", "windspeed"]).full)
+
+
+def demand_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table that demand models learn from, published in the store."""
+    st = stages(spark, data_dir, SERIES_USES)
+    full = _published(st.full, "feature_rows")
+    return _published(series.demand_features(full, series.complete_hourly_series(full, st.hourly_counts)), "demand_features")
+
+
+def unusual_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-hours far from what the station usually has."""
+    return anomalies.unusual_station_hours(stages(spark, data_dir, ["cnt"]).full)
+
+
+def counts_outside_opening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that report before they opened or after they closed."""
+    return anomalies.counts_outside_opening(stages(spark, data_dir, ["cnt"]).full, side_table(spark, data_dir, "stations"))
+
+
+def count_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All reported versions of each station-hour's counts, published in the store."""
+    return _published(anomalies.count_version_history(stages(spark, data_dir, ["cnt", "casual", "registered"]).validated), "count_history")
+
+
 # ---------------------------------------------------------------- sources, sinks and the job
 
 
@@ -406,19 +451,19 @@ def json_snapshot_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job (full refresh) and return its output manifest."""
     st = stages(spark, data_dir)
-    return hourly_job.run_hourly_job(spark, st.hourly_counts, st.feed_files, _table_store(spark))
+    return hourly_job.run_hourly_job(spark, st.hourly_counts, st.feed_files, store_dir(spark))
 
 
 def hourly_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job and return what each stage took in and passed on."""
     hourly_etl_job(spark, data_dir)
-    return hourly_job.run_report(spark, stages(spark, data_dir).hourly_counts, _table_store(spark))
+    return hourly_job.run_report(spark, stages(spark, data_dir).hourly_counts, store_dir(spark))
 
 
 def output_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled job and list the columns of its tables with their missing values."""
     hourly_etl_job(spark, data_dir)
-    return hourly_job.column_profiles(spark, _table_store(spark))
+    return hourly_job.column_profiles(spark, store_dir(spark))
 
 
 def output_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

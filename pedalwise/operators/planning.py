@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalwise.functions.dates import parse_iso_date
-from pedalwise.functions.measures import exact_sum
+from pedalwise.functions.measures import exact_mean_of_parts, exact_mean_parts, exact_sum
 from pedalwise.operators.enrich import with_enriched
 from pedalwise.schema import DEDUPE_KEY, DELIVERY_ORDER, YEAR_BOUNDS
 
@@ -153,3 +153,40 @@ LEFT JOIN (SELECT r.station_id AS cs, r.dteday, r.hr, r.cnt, r.casual, r.registe
            QUALIFY row_number() OVER (PARTITION BY r.station_id, r.dteday, r.hr ORDER BY r._rn DESC) = 1) c
        ON c.cs = k.station_id AND c.dteday = k.dteday AND c.hr = k.hr
 GROUP BY k.system_id""")
+
+
+DASHBOARD_FILTERS = ["system_id", "month", "season_name", "weather_desc"]
+
+
+def dashboard_filter_totals(full: DataFrame) -> DataFrame:
+    """Ready figures for every setting of the dashboard's filters, each off or at one value.
+
+    Rows are first summed up by station and day, so that only those sums are multiplied by the
+    sixteen combinations. Days are few and gathered as a set; stations are counted distinctly.
+    """
+    def label(c: Column) -> Column:
+        return F.coalesce(c, F.lit("unknown"))
+
+    days = (full.select("system_id", label(F.date_format("dteday", "yyyy-MM")).alias("month"), label(F.col("season_name")).alias("season_name"),
+                        label(F.col("weather_desc")).alias("weather_desc"), "dteday", "station_id", "cnt", "temp_celsius")
+            .groupBy(*DASHBOARD_FILTERS, "dteday", "station_id")
+            .agg(F.count("*").alias("rows"), F.sum("cnt").alias("rentals"), *exact_mean_parts("temp_celsius")))
+    return days.cube(*DASHBOARD_FILTERS).agg(
+        *[F.grouping(c).alias(f"{c}_off") for c in DASHBOARD_FILTERS[1:]],
+        F.sum("rows").alias("rows"), F.coalesce(F.sum("rentals"), F.lit(0)).cast("long").alias("total_rentals"),
+        F.size(F.collect_set("dteday")).cast("long").alias("active_days"), F.countDistinct("station_id").alias("active_stations"),
+        exact_mean_of_parts("temp_celsius").alias("avg_temp_celsius"),
+    ).select("system_id", *[F.when(F.col(f"{c}_off") == 1, "all").otherwise(F.col(c)).alias(c) for c in DASHBOARD_FILTERS[1:]],
+             "rows", "total_rentals", "active_days", "active_stations", "avg_temp_celsius")
+
+
+# Reference SQL (DuckDB) of the filter totals.
+DASHBOARD_FILTER_TOTALS_SQL = with_enriched("""
+SELECT system_id, CASE WHEN grouping(month) = 1 THEN 'all' ELSE month END AS month,
+       CASE WHEN grouping(season_shown) = 1 THEN 'all' ELSE season_shown END AS season_name,
+       CASE WHEN grouping(weather_shown) = 1 THEN 'all' ELSE weather_shown END AS weather_desc,
+       count(*) AS rows, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals, count(DISTINCT dteday) AS active_days,
+       count(DISTINCT station_id) AS active_stations, avg(CASE WHEN NOT isnan(temp_celsius) THEN temp_celsius END) AS avg_temp_celsius
+FROM (SELECT *, coalesce(strftime(dteday, '%Y-%m'), 'unknown') AS month, coalesce(season_name, 'unknown') AS season_shown,
+             coalesce(weather_desc, 'unknown') AS weather_shown FROM enriched)
+GROUP BY CUBE (system_id, month, season_shown, weather_shown)""")

@@ -57,3 +57,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path under the shared checkpoint folder (not created yet)."""
     return f"{checkpoint_dir(spark)}/pedalwise/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def store_dir(spark: SparkSession) -> str:
+    """The folder of the published tables, the same in every session with the same settings.
+
+    ``spark.pedalwise.store.dir`` names it. Without that it lies in ``spark.checkpoint.dir``, and
+    only where that is unset too, as on a laptop, in the session's own folder.
+    """
+    lasting = spark.conf.get("spark.pedalwise.store.dir", None)
+    return lasting.rstrip("/") if lasting else f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/pedalwise/tables"

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from pedalwise import jobs
 from pedalwise.operators.forecast import FORECAST_START, forecast_demand
-from pedalwise.session import checkpoint_dir
+from pedalwise.session import store_dir
 from pedalwise.sources import store
 
 
@@ -33,7 +33,7 @@ def test_column_profile_lists_every_column(spark, data_dir):
 
 def test_stages_publish_what_they_set_aside(spark, data_dir):
     def stored(name):
-        return store.read_current(spark, f"{checkpoint_dir(spark)}/pedalwise/tables", name)
+        return store.read_current(spark, store_dir(spark), name)
 
     jobs.extract_validated_rows(spark, data_dir)
     rejected = jobs.validate_feed_files(spark, data_dir).where("not accepted").count()
