@@ -186,7 +186,8 @@ SELECT system_id, CASE WHEN grouping(month) = 1 THEN 'all' ELSE month END AS mon
        CASE WHEN grouping(season_shown) = 1 THEN 'all' ELSE season_shown END AS season_name,
        CASE WHEN grouping(weather_shown) = 1 THEN 'all' ELSE weather_shown END AS weather_desc,
        count(*) AS rows, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals, count(DISTINCT dteday) AS active_days,
-       count(DISTINCT station_id) AS active_stations, avg(CASE WHEN NOT isnan(temp_celsius) THEN temp_celsius END) AS avg_temp_celsius
-FROM (SELECT *, coalesce(strftime(dteday, '%Y-%m'), 'unknown') AS month, coalesce(season_name, 'unknown') AS season_shown,
+       count(DISTINCT station_id) AS active_stations, CAST(sum(millionths) AS DOUBLE) / count(millionths) / 1000000 AS avg_temp_celsius
+FROM (SELECT *, CASE WHEN NOT isnan(temp_celsius) THEN CAST(round(temp_celsius * 1000000) AS HUGEINT) END AS millionths,
+             coalesce(strftime(dteday, '%Y-%m'), 'unknown') AS month, coalesce(season_name, 'unknown') AS season_shown,
              coalesce(weather_desc, 'unknown') AS weather_shown FROM enriched)
 GROUP BY CUBE (system_id, month, season_shown, weather_shown)""")
