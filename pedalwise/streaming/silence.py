@@ -21,12 +21,15 @@ ALERT = "level string, system_id long, station_id long, last_us long, resumed_us
 
 
 def arrivals(stream: DataFrame) -> DataFrame:
-    """The sources of every arriving row, its system and its station, with the time in microseconds."""
+    """The sources of every arriving row, its system and its station, with the time in microseconds.
+
+    The stream's clock stays just behind the latest arrival, so that more rows of the same moment still count.
+    """
     sources = F.array(F.struct(F.lit("system").alias("level"), F.lit(None).cast("long").alias("station_id")),
                       F.struct(F.lit("station").alias("level"), F.col("station_id")))
     received = F.col("received_at").cast("timestamp")
     return (stream.select("system_id", received.alias("received"), F.unix_micros(received).alias("us"), F.explode(sources).alias("source"))
-            .select("source.level", "system_id", "source.station_id", "received", "us").withWatermark("received", "0 seconds"))
+            .select("source.level", "system_id", "source.station_id", "received", "us").withWatermark("received", "1 millisecond"))
 
 
 def follow_source(allowance: dt.timedelta):
@@ -74,3 +77,17 @@ def read_alerts(spark: SparkSession, out_path: str, allowance: dt.timedelta = AL
             .agg(F.min("resumed_us").alias("resumed_us"))
             .select("level", "system_id", "station_id", time("last_us").alias("last_received_at"),
                     (time("last_us") + F.lit(allowance)).alias("alert_at"), time("resumed_us").alias("resumed_at")))
+
+
+# Reference SQL (DuckDB) of all silences, over the whole table at once.
+SILENCE_ALERTS_SQL = f"""
+WITH arrivals AS (
+  SELECT 'system' AS level, system_id, CAST(NULL AS BIGINT) AS station_id, received_at FROM hourly_counts
+  UNION SELECT 'station', system_id, station_id, received_at FROM hourly_counts
+),
+followed AS (
+  SELECT level, system_id, station_id, received_at AS last_received_at, received_at + INTERVAL {ALLOWANCE.days} DAY AS alert_at,
+         lead(received_at) OVER (PARTITION BY level, system_id, station_id ORDER BY received_at) AS resumed_at, max(received_at) OVER () AS latest
+  FROM arrivals
+)
+SELECT * EXCLUDE (latest) FROM followed WHERE coalesce(resumed_at, latest) > alert_at"""
