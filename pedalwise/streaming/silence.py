@@ -25,10 +25,16 @@ def arrivals(stream: DataFrame) -> DataFrame:
 
     The stream's clock stays just behind the latest arrival, so that more rows of the same moment still count.
     """
+    def once(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in parts:
+            yield part.drop_duplicates()
+
+    # All rows of a delivery arrive together, so a large source is brought down to its arrivals before any shuffle.
+    seen = (stream.select("system_id", "station_id", F.unix_micros(F.col("received_at").cast("timestamp")).alias("us"))
+            .mapInPandas(once, "system_id long, station_id long, us long"))
     sources = F.array(F.struct(F.lit("system").alias("level"), F.lit(None).cast("long").alias("station_id")),
                       F.struct(F.lit("station").alias("level"), F.col("station_id")))
-    received = F.col("received_at").cast("timestamp")
-    return (stream.select("system_id", received.alias("received"), F.unix_micros(received).alias("us"), F.explode(sources).alias("source"))
+    return (seen.select("system_id", "us", F.timestamp_micros("us").alias("received"), F.explode(sources).alias("source"))
             .select("source.level", "system_id", "source.station_id", "received", "us").withWatermark("received", "1 millisecond"))
 
 
