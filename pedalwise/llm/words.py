@@ -13,12 +13,12 @@ from pedalwise.llm.text_bytes import runs, text_of
 
 
 @lru_cache(maxsize=1)
-def _letters() -> tuple[np.ndarray, np.ndarray]:
-    """For every code point: is it a letter or a mark on one, and its lower-case form if that is one sign."""
+def _letters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every code point: is it a letter, is it a mark, and its lower-case form if that is one sign."""
     signs = sys.maxunicode + 1
-    is_letter = np.fromiter((unicodedata.category(c)[0] in "LM" for c in map(chr, range(signs))), bool, signs)
+    kind = np.frombuffer("".join(unicodedata.category(chr(i))[0] for i in range(signs)).encode(), np.uint8)
     lowered = np.fromiter((ord(low) if len(low := chr(i).lower()) == 1 else i for i in range(signs)), np.uint32, signs)
-    return is_letter, lowered
+    return kind == ord("L"), kind == ord("M"), lowered
 
 
 class Words(NamedTuple):
@@ -35,9 +35,13 @@ class Words(NamedTuple):
 
 
 def find_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """The words of texts given as UTF-8 bytes."""
-    is_letter, lowered = _letters()
+    """The words of texts given as UTF-8 bytes: letters with the marks on them, but not marks alone, as in emoji."""
+    is_letter, is_mark, lowered = _letters()
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     signs = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[bounds]
-    start, end = runs(is_letter[points], signs)
+    letter = is_letter[points]
+    start, end = runs(letter | is_mark[points], signs)
+    before = np.concatenate(([0], np.cumsum(letter)))
+    real = before[end] > before[start]
+    start, end = start[real], end[real]
     return Words(lowered[points], signs, start, end, text_of(start, signs))
