@@ -7,7 +7,7 @@ Every 100-byte string has an anchor, the 40 bytes in it with
 the smallest hash, so equal strings have equal anchors. Anchors that occur once need no
 further look. Strings with the others are first compared within the task that reads them,
 which leaves one copy of a passage however often it is repeated, and then brought together
-by anchor, or by the whole string where an anchor is very common.
+by anchor. Where an anchor is very common, each string's first position is aggregated instead.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ ANCHOR_BYTES = 40
 COUNTED_BYTES = 1 << 18
 #: So many strings, each of about 130 bytes, are ordered together.
 STRINGS_PER_GROUP = 20_000
-#: Strings whose anchor occurs more often, as in a common phrase, are brought together by all their bytes.
+#: Strings whose anchor occurs more often, as in a common phrase, are compared by their hashes alone.
 COMMON_ANCHOR = 2_000
 
 
@@ -51,55 +51,24 @@ def find_anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, (least[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64), hashes.view(np.int64)
 
 
-def string_ranks(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The rank of each 100-byte string among all of them, in order of their bytes; equal ones share it."""
-    key = np.concatenate((data, np.zeros(MATCH_BYTES, np.uint8))).astype(np.uint64)
-    for width in (1, 2, 4):
-        key = (key[:-width] << np.uint64(8 * width)) | key[width:]
-    rank, have = np.unique(key, return_inverse=True)[1], 8
-    parts = 3 if len(rank) < 1 << 21 else 2
-    while have < MATCH_BYTES:
-        upto = min(parts * have, MATCH_BYTES)
-        at = starts if upto == MATCH_BYTES else np.arange(len(rank) - upto + have)
-        key = np.zeros(len(at), np.int64)
-        for part in range(parts):
-            key = key * len(rank) + rank[at + min(part * have, upto - have)]
-        rank, have = np.unique(key, return_inverse=True)[1], upto
-    return rank
-
-
-def repeated(data: np.ndarray, starts: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+def string_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The hashes that tell 100-byte strings apart."""
+    return span_hashes(rolling_sums(data), starts, starts + MATCH_BYTES).view(np.int64)
+
+
+def repeated(strings: np.ndarray, doc: np.ndarray, place: np.ndarray) -> np.ndarray:
     """Whether each string has an equal one at an earlier position: smaller doc, or same doc and smaller place."""
-    out = np.zeros(len(starts), bool)
-    # A string whose hash is unique has no match. Of the others, one for each hash is put in order.
-    _, same, count = np.unique(span_hashes(rolling_sums(data), starts, starts + MATCH_BYTES), return_inverse=True, return_counts=True)
+    out = np.zeros(len(strings), bool)
+    _, same, count = np.unique(strings, return_inverse=True, return_counts=True)
     own = np.flatnonzero(count[same] > 1)
-    if not len(own):
-        return out
-    first = np.zeros(len(count), np.int64)
-    first[same[::-1]] = np.arange(len(starts))[::-1]
-    shown = np.sort(first[count > 1])
-    at = starts[shown]
-    cover = np.bincount(at, minlength=len(data) + 1) - np.bincount(at + MATCH_BYTES, minlength=len(data) + 1)
-    used = np.cumsum(cover)[:-1] > 0
-    rank_of = np.zeros(len(count), np.int64)
-    rank_of[same[shown]] = string_ranks(data[used], (np.cumsum(used) - 1)[at])
-    rank, doc, place = rank_of[same[own]], doc[own], place[own]
-    order = np.lexsort((place, doc, rank))
-    rank, doc, place = rank[order], doc[order], place[order]
-    first = np.maximum.accumulate(np.where(np.concatenate(([True], rank[1:] != rank[:-1])), np.arange(len(rank)), 0))
+    same, doc, place = same[own], doc[own], place[own]
+    order = np.lexsort((place, doc, same))
+    same, doc, place = same[order], doc[order], place[order]
+    first = np.maximum.accumulate(np.where(np.diff(same, prepend=-1) != 0, np.arange(len(same)), 0))
     out[own[order]] = (doc != doc[first]) | (place != place[first])
     return out
 
 
-def meeting_keys(data: np.ndarray, starts: np.ndarray, anchors: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """What brings equal strings together: the hash of the anchor, or of the whole string if the anchor is common."""
-    keys = anchors.copy()
-    if common.any():
-        keys[common] = span_hashes(rolling_sums(data), starts[common], starts[common] + MATCH_BYTES).view(np.int64)
-    return keys
-
-
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, data, bounds in text_groups(batches, group_bytes=COUNTED_BYTES):
         _, anchor, hashes = find_anchors(data, bounds)
@@ -128,7 +97,8 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     often = documents.sparkSession.sparkContext.broadcast(build_filter(counts.where(F.col("count") > COMMON_ANCHOR).select("anchor")))
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs of strings with the same anchor; those with an earlier copy in this task come without bytes."""
+        """Runs of strings with the same anchor and their bytes. Strings with an earlier copy in this
+        task come without anchor and bytes, and those with a common anchor one by one with their hash."""
         for batch, data, bounds in text_groups(batches):
             ids = batch.column("doc_id").to_numpy()
             starts, anchor, hashes = find_anchors(data, bounds)
@@ -138,43 +108,43 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
             if not len(starts):
                 continue
             text = text_of(starts, bounds)
-            gone = repeated(data, starts, ids[text], starts - bounds[text])
-            common = may_contain(often.value, hashes[places])[at][open_strings]
-            opens = np.flatnonzero(common | np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1))))
+            string = string_hashes(data, starts)
+            gone = repeated(string, ids[text], starts - bounds[text])
+            common = may_contain(often.value, hashes[places])[at][open_strings] & ~gone
+            kind = np.where(gone, -2, np.where(common, -1, anchor))
+            opens = np.flatnonzero(common | (np.diff(kind, prepend=-3) != 0) | (np.diff(starts, prepend=-2) != 1)
+                                   | (np.diff(text, prepend=-1) != 0))
             many = np.diff(np.append(opens, len(starts)))
-            known = np.logical_and.reduceat(gone, opens)
-            # What is known to repeat needs no comparison, so its runs join up and go anywhere.
-            joins = known[1:] & known[:-1] & (starts[opens][1:] == starts[opens][:-1] + many[:-1])
-            kept = np.flatnonzero(np.concatenate(([True], ~joins)))
-            opens, many, known = opens[kept], np.add.reduceat(many, kept), known[kept]
-            first, length = starts[opens], many + MATCH_BYTES - 1
-            keys = meeting_keys(data, first, hashes[anchor[opens]], common[opens] & ~known)
-            sent = np.where(known, 0, length)
+            gone, common, first = gone[opens], common[opens], starts[opens]
+            sent = np.where(gone | common, 0, many + MATCH_BYTES - 1)
             upto = np.concatenate(([0], np.cumsum(sent))).astype(np.int32)
             body = pa.Array.from_buffers(pa.binary(), len(opens), [None, pa.py_buffer(upto), pa.py_buffer(data[ragged(first, sent)])])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(known, ids[text[opens]], keys)), pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
-                ["anchor", "doc_id", "start", "many", "bytes"])
+                [pa.array(hashes[anchor[opens]], mask=gone | common), pa.array(string[opens], mask=~common),
+                 pa.array(ids[text[opens]]), pa.array(first - bounds[text[opens]]), pa.array(many), body],
+                ["anchor", "string", "doc_id", "start", "many", "bytes"])
 
     def compare(rows: pa.Table) -> pa.Table:
-        rows = rows.combine_chunks()
         doc, start, many = (rows.column(c).to_numpy() for c in ("doc_id", "start", "many"))
         parts = list(text_groups(iter(rows.select(["bytes"]).to_batches()), "bytes", 1 << 40))
         data = np.concatenate([p[1] for p in parts])
         length = np.concatenate([np.diff(p[2]) for p in parts])
-        known = length == 0
-        row = np.repeat(np.arange(len(doc)), many)
-        nr = ragged(np.zeros(len(many), np.int64), many)
-        open_strings = ~known[row]
-        gone = np.ones(len(row), bool)
-        if open_strings.any():
-            at = (np.cumsum(length) - length)[row] + nr
-            gone[open_strings] = repeated(data, at[open_strings], doc[row][open_strings], (start[row] + nr)[open_strings])
-        return pa.Table.from_batches([_spans(doc[row][gone], (start[row] + nr)[gone])])
-
-    sent = documents.select("doc_id", "text").mapInArrow(strings, "anchor long, doc_id long, start long, many long, bytes binary")
-    return scratch.keep(sent.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("nr"))
-                        .applyInArrow(compare, "doc_id long, start long, end long"))
+        row, nr = np.repeat(np.arange(len(doc)), many), ragged(np.zeros(len(many), np.int64), many)
+        doc, start = doc[row], start[row] + nr
+        gone = repeated(string_hashes(data, (np.cumsum(length) - length)[row] + nr), doc, start)
+        return pa.Table.from_batches([_spans(doc[gone], start[gone])])
+
+    sent = scratch.keep(documents.select("doc_id", "text").mapInArrow(
+        strings, "anchor long, string long, doc_id long, start long, many long, bytes binary"))
+    known = sent.where("anchor is null and string is null").select("doc_id", "start", (F.col("start") + F.col("many") + MATCH_BYTES - 1).alias("end"))
+    met = (sent.where("anchor is not null").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("nr"))
+           .applyInArrow(compare, "doc_id long, start long, end long"))
+    # However often a common string stands in the corpus, its first position is found before the shuffle.
+    alone = sent.where("string is not null").select("string", "doc_id", "start")
+    first = alone.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("count")).where("count > 1")
+    later = (alone.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
+             .select("doc_id", "start", (F.col("start") + MATCH_BYTES).alias("end")))
+    return scratch.keep(known.union(met).union(later))
 
 
 def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -201,7 +201,7 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def similar_pairs(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) whose whole texts are similar enough."""
     wanted = documents.sparkSession.sparkContext.broadcast(
-        build_filter(candidates.select(F.explode(F.array("a", "b")).alias("doc_id"))))
+        build_filter(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

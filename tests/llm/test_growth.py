@@ -3,9 +3,12 @@
 import random
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
+import pytest
 
 from pedalwise.llm import toxicity
+from pedalwise.llm.bloom import build_filter, may_contain
 from pedalwise.llm.components import connected_components
 from pedalwise.llm.scratch import Scratch
 
@@ -29,3 +32,11 @@ def test_learning_takes_memory_in_proportion_to_the_text():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 40 * sum(map(len, texts))
+
+
+@pytest.mark.parametrize("n", [0, 10, 3_000_000])
+def test_few_unknown_keys_pass_a_filter_of_any_size(spark, n):
+    bits = build_filter(spark.range(n))
+    assert may_contain(bits, np.arange(n)).all()
+    assert may_contain(bits, np.arange(n, n + 100_000)).mean() < 0.05
+    assert bits.nbytes < 2 * n + 100_000

@@ -83,11 +83,13 @@ def test_repeats_with_common_anchors_equal_brute_force(documents, monkeypatch):
     test_repeats_equal_brute_force(documents)
 
 
-def test_strings_around_a_common_phrase_do_not_all_meet():
+def test_a_common_phrase_is_cut_only_with_repeated_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "COMMON_ANCHOR", 5)
     phrase = "Read more about this on our pages, every day. "
-    data = np.frombuffer("".join(phrase + t[:54] for t in [*sentences(8, 20), sentences(8, 1)[0]]).encode(), np.uint8)
-    keys = repeats.meeting_keys(data, np.arange(21) * 100, np.full(21, 5), np.ones(21, bool))
-    assert len(set(keys.tolist())) == 20 and keys[0] == keys[20]
+    texts = [phrase + t[:54] for t in [*sentences(8, 20), sentences(8, 1)[0]]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    left = {r.doc_id: r.text for r in repeats.remove_repeats(docs).collect()}
+    assert left == dict(enumerate(texts)) | {20: ""}
 
 
 def test_tokens_equal_the_tokenizers_library(documents):
