@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
+#: What the markers of a turn count: each has four signs and a word.
+MARKER_TOKENS = 15
 WINDOW_TOKENS = 2048
 HISTORY_TOKENS = 256
 #: Scripts that put no spaces between words.
@@ -52,17 +54,19 @@ def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
     before = by_conv.rowsBetween(Window.unboundedPreceding, -1)
 
     rows = (turns.select("conv_id", "turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-            .withColumn("tokens", count_tokens(F.col("text")) + count_tokens(F.col("role")))
+            .withColumn("tokens", MARKER_TOKENS + count_tokens(escape(F.concat_ws("\n", "role", "text"))))
             .withColumn("nr", F.row_number().over(by_conv)))
     rows = rows.withColumn("is_system", (F.col("nr") == 1) & (F.col("role") == "system"))
     rows = (rows.withColumn("system_tokens", F.max(F.when(F.col("is_system"), F.col("tokens")).otherwise(0)).over(by_conv))
             .withColumn("size", F.when(F.col("is_system"), 0).otherwise(F.col("tokens")))
             .withColumn("begin", F.coalesce(F.sum("size").over(before), F.lit(0))))
-    # Turns that begin in one cell reach at most one cell further, so two cells fit a window;
-    # a turn longer than a cell gets a window of its own.
-    cell = F.greatest(F.floor((F.lit(window_tokens - history_tokens) - F.col("system_tokens")) / 2), F.lit(1))
-    rows = rows.withColumn("span", F.struct(F.floor(F.col("begin") / cell).alias("cell"), (F.col("size") > cell).alias("long")))
-    opens = (F.col("nr") > 1) & (F.col("span") != F.lag("span").over(by_conv))
+    # A turn that begins in a cell reaches beyond it by less than its own length, so a cell and the
+    # longest of the conversation's shorter turns fill a window; longer turns get one of their own.
+    room = F.greatest(F.lit(window_tokens - history_tokens) - F.col("system_tokens"), F.lit(1))
+    rows = rows.withColumn("long", 2 * F.col("size") > room)
+    cell = F.greatest(room - F.max(F.when(~F.col("long"), F.col("size")).otherwise(0)).over(whole), F.lit(1))
+    rows = rows.withColumn("span", F.struct(F.floor(F.col("begin") / cell).alias("cell"), "long"))
+    opens = (F.col("begin") > 0) & (F.col("long") | (F.col("span") != F.lag("span").over(by_conv)))
     rows = (rows.withColumn("opens", F.coalesce(opens, F.lit(False)).cast("int"))
             .withColumn("window_no", F.sum("opens").over(by_conv))
             .withColumn("last_window", F.sum("opens").over(whole)))

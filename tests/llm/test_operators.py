@@ -149,6 +149,22 @@ def test_chat_windows_read_back_whole(spark, window_tokens):
         assert list(back[conv].targets) == [text for role, text in want if role == "assistant"]
 
 
+def test_windows_keep_their_budget_and_are_well_filled(spark):
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    rng = random.Random(6)
+    prose = "we walked along the river and talked about the weather until the evening came".split()
+    # Made-up chats: many short turns, turns of a few lines, turns of about half a window, and one mixture.
+    sizes = {1: [1] * 3000, 2: [rng.randrange(20, 150) for _ in range(200)], 3: [900] * 9, 4: [rng.choice([1, 50, 400, 1200]) for _ in range(80)]}
+    rows = [(c, t, "system" if t == 0 and c == 2 else ["user", "assistant"][t % 2], " ".join(rng.choices(prose, k=n)))
+            for c, turns in sizes.items() for t, n in enumerate(turns)]
+    windows = (chat.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))
+               .withColumn("estimate", chat.count_tokens(F.col("formatted"))).orderBy("conv_id", "window_no").collect())
+    assert max(len(own.encode(w.formatted, add_special_tokens=False).ids) for w in windows) <= chat.WINDOW_TOKENS
+    assert max(w.estimate for w in windows) <= chat.WINDOW_TOKENS
+    for conv in (1, 2):
+        assert np.mean([w.estimate for w in windows if w.conv_id == conv][:-1]) > 0.8 * chat.WINDOW_TOKENS
+
+
 def test_long_words_and_unspaced_scripts_count_as_many_tokens(spark):
     texts = spark.createDataFrame([(1, "漢字" * 500), (2, "a" * 400), (3, "one two, 3")], "id long, text string")
     assert {r.id: r.n for r in texts.select("id", chat.count_tokens(F.col("text")).alias("n")).collect()} == {1: 1000, 2: 100, 3: 4}
@@ -169,6 +185,22 @@ def test_licences_are_named(spark):
     assert got == {1: ["MIT"], 2: [], 3: []}
 
 
+@pytest.mark.parametrize("text, names", [
+    ("This project is licensed under the MIT License - see the LICENSE.md file for details.", ["MIT"]),
+    ("// SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option.", ["Apache-2.0", "MIT"]),
+    ("MIT License\n\nCopyright (c) 2020 Example Works", ["MIT"]),
+    ("Distributed under the Boost Software License, Version 1.0. (See the file LICENSE_1_0.txt)", ["BSL-1.0"]),
+    ("This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0 which is here", ["EPL-2.0"]),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0-or-later"]),
+    ("Released under the GPL 3.0 and nothing else.", ["GPL-3.0"]),
+    ("He lost his driving license.\nMitten license\nThe MIT is a school.", []),
+])
+def test_usual_declarations_name_their_licences(spark, text, names):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licences.find_licences(docs).first().licences == names
+
+
 MIT_GRANT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
 in the Software without restriction, including without limitation the rights
