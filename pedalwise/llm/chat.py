@@ -70,10 +70,13 @@ def format_windows(turns: DataFrame, window_tokens: int = WINDOW_TOKENS,
     rows = (rows.withColumn("opens", F.coalesce(opens, F.lit(False)).cast("int"))
             .withColumn("window_no", F.sum("opens").over(by_conv))
             .withColumn("last_window", F.sum("opens").over(whole)))
-    rows = rows.withColumn("window_end", F.max(F.col("begin") + F.col("size")).over(Window.partitionBy("conv_id", "window_no")))
+    by_window, end = Window.partitionBy("conv_id").orderBy("window_no"), F.max(F.col("begin") + F.col("size"))
+    rows = (rows.withColumn("window_end", end.over(by_window.rangeBetween(0, 0)))
+            .withColumn("next_end", end.over(by_window.rangeBetween(1, 1))))
 
     again = F.when(F.col("is_system"), F.sequence("window_no", "last_window")).when(
-        (F.col("window_no") < F.col("last_window")) & (F.col("window_end") - F.col("begin") <= history_tokens),
+        (F.col("window_end") - F.col("begin") <= history_tokens)
+        & (F.col("system_tokens") + F.col("next_end") - F.col("begin") <= window_tokens),
         F.array("window_no", F.col("window_no") + 1)).otherwise(F.array("window_no"))
     head = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT))
     pieces = (rows.select("conv_id", "nr", "role", F.col("window_no").alias("own_window"), F.explode(again).alias("window_no"),
