@@ -20,8 +20,8 @@ def exact_mean(col: Column | str, digits: int = 6) -> Column:
     so a plain ``avg`` can differ in its last bits between runs with different
     partitioning. The measures carry at most six decimals, so summing them as
     decimal integers of 10**-digits units is exact and associative, and the mean is
-    the same whatever the partition layout. The sum has 28 digits, enough for any
-    number of rows. NaN and infinite values count as missing; the mean is null when
+    the same whatever the partition layout. Values have up to 22 digits before
+    the point, and their sum 32. NaN and infinite values count as missing; the mean is null when
     nothing is left.
     """
     fixed = _fixed_point(col, digits)
@@ -46,4 +46,4 @@ def exact_sum(col: Column | str, digits: int = 6) -> Column:
 
 def _fixed_point(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * F.lit(10 ** digits)).try_cast("decimal(18,0)")
+    return F.round(c * F.lit(10 ** digits)).try_cast("decimal(28,0)")

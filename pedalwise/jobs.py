@@ -25,6 +25,13 @@ def _published(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _stored_once(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, read from a table written for this job, so that what follows does not derive them again."""
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- stages
 
 
@@ -103,13 +110,13 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: validated rows, kept keys, duplicates removed, quarantined rows."""
-    st = stages(spark, data_dir)
+    st = stages(spark, data_dir, [])
     return dedupe.duplicate_report(st.validated, st.kept_all)
 
 
 def approx_distinct_station_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: HyperLogLog estimate of distinct station-hours among validated rows."""
-    return dedupe.approx_distinct_station_hours(stages(spark, data_dir).validated)
+    return dedupe.approx_distinct_station_hours(stages(spark, data_dir, []).validated)
 
 
 def measure_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,18 +131,18 @@ def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape and span of the full table."""
-    return quality.full_table_profile(stages(spark, data_dir).full)
+    return quality.full_table_profile(stages(spark, data_dir, ["cnt"]).full)
 
 
 def rollup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Periods, totals and means of the daily and weekly rollups."""
-    st = stages(spark, data_dir)
-    return quality.rollup_summary(st.daily, st.weekly)
+    full = _stored_once(stages(spark, data_dir, ["cnt"]).full, "rollup-summary")
+    return quality.rollup_summary(rollups.daily_summary(full), rollups.weekly_summary(full))
 
 
 def unknown_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes outside their dictionaries, with rows and rentals."""
-    return quality.unknown_code_report(stages(spark, data_dir).full)
+    return quality.unknown_code_report(stages(spark, data_dir, ["cnt"]).full)
 
 
 def count_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,12 +152,12 @@ def count_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unknown_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations reporting counts but missing from the station list."""
-    return quality.unknown_station_report(stages(spark, data_dir).full, side_table(spark, data_dir, "stations"))
+    return quality.unknown_station_report(stages(spark, data_dir, ["cnt"]).full, side_table(spark, data_dir, "stations"))
 
 
 def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the job set aside: rejected files and null-code rows."""
-    st = stages(spark, data_dir)
+    st = stages(spark, data_dir, [])
     return quality.quarantine_report(st.validation, st.quarantined)
 
 
@@ -304,7 +311,7 @@ def hour_weekday_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_rental_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of hourly rentals per weather description."""
-    return reports.weather_rental_distribution(stages(spark, data_dir).full)
+    return reports.weather_rental_distribution(stages(spark, data_dir, ["cnt"]).full)
 
 
 def weather_rental_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,7 +321,7 @@ def weather_rental_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holiday_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rentals per system-day by day type."""
-    return reports.holiday_impact(stages(spark, data_dir).full)
+    return reports.holiday_impact(stages(spark, data_dir, ["cnt"]).full)
 
 
 def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,7 +331,7 @@ def yearly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly rentals per system by user type."""
-    return reports.monthly_rentals(stages(spark, data_dir).full)
+    return reports.monthly_rentals(stages(spark, data_dir, ["cnt", "casual", "registered"]).full)
 
 
 def top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,7 +346,7 @@ def rolling_7day_rentals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_daily_median_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system, sketched quartiles of daily rentals."""
-    return reports.approx_daily_quartiles(stages(spark, data_dir).daily)
+    return reports.approx_daily_quartiles(stages(spark, data_dir, ["cnt"]).daily)
 
 
 # ---------------------------------------------------------------- fleet and feed planning
@@ -375,7 +382,8 @@ def late_correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly rentals per station in the last quarter, forecast from the time before."""
-    return forecast.forecast_demand(stages(spark, data_dir, ["cnt", "temp"]).full)
+    rows = stages(spark, data_dir, ["cnt", "temp"]).full.select(forecast.LEARNED_FROM)
+    return forecast.forecast_demand(_stored_once(rows, "forecast"))
 
 
 def dashboard_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:

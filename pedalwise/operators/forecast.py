@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: The columns of the full table that a forecast needs.
+LEARNED_FROM = ["system_id", "station_id", "dteday", "hr", "workingday", "weathersit", "temp", "cnt"]
 FORECAST_START = dt.date(2012, 10, 1)
 #: A station's or a weather band's own rows count in full once there are many more than this.
 PRIOR_ROWS = 20
@@ -27,6 +29,7 @@ def _factor(part: Column, whole: Column) -> Column:
 def forecast_demand(full: DataFrame, start: dt.date = FORECAST_START) -> DataFrame:
     """One row per hourly row from ``start`` on, with its rentals and their forecast.
 
+    ``full`` needs the columns in ``LEARNED_FROM`` and is read several times, so pass a stored table.
     Learns only from rows dated before ``start``. New stations get the overall mean, new codes
     and missing measures a neutral factor; without any earlier count the forecast is 0.
     """

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pedalwise.functions.dates import parse_iso_date
+from pedalwise.operators.validation import VALID_DAY_SQL
 from pedalwise.schema import DAY_LABELS, FULL_COLUMNS, MEASURES, MONTH_LABELS, SEASON_LABELS, WEATHER_LABELS
 
 
@@ -219,3 +220,34 @@ UNKNOWN_STATION_REPORT_SQL = _quality_sql("""
 SELECT station_id, count(*) AS rows, CAST(coalesce(sum(cnt), 0) AS BIGINT) AS total_rentals,
        min(dteday) AS first_date, max(dteday) AS last_date
 FROM enriched WHERE station_id NOT IN (SELECT station_id FROM stations) GROUP BY station_id""")
+
+
+def _rollup_summary_sql() -> str:
+    from pedalwise.operators.enrich import with_enriched
+    from pedalwise.operators.rollups import daily_rollup_sql, weekly_rollup_sql
+
+    return with_enriched(" UNION ALL ".join(f"""
+SELECT '{grain}' AS grain, count(*) AS periods, CAST(coalesce(sum(total_rentals), 0) AS BIGINT) AS total_rentals,
+       avg(total_rentals) AS avg_rentals FROM {grain}""" for grain in ["daily", "weekly"]), daily_rollup_sql() + "," + weekly_rollup_sql())
+
+
+ROLLUP_SUMMARY_SQL = _rollup_summary_sql()
+
+QUARANTINE_REPORT_SQL = _quality_sql("""
+SELECT 'header' AS reason, count(*) AS files, CAST(coalesce(sum(data_rows), 0) AS BIGINT) AS rows
+FROM validation WHERE NOT header_ok
+UNION ALL
+SELECT 'dates', count(*), CAST(coalesce(sum(data_rows), 0) AS BIGINT) FROM validation WHERE header_ok AND NOT dates_ok
+UNION ALL
+SELECT 'null_codes', count(DISTINCT file_id), count(*) FROM quarantined""")
+
+DELIVERY_LAG_PROFILE_SQL = f"""
+WITH days AS (SELECT system_id, hr, received_at, {VALID_DAY_SQL.format(c='dteday')} AS day FROM hourly_counts),
+lags AS (
+  SELECT system_id, (epoch_us(received_at) - epoch_us(CAST(day AS TIMESTAMP))) / 3600e6 - hr - 1 AS lag_hours
+  FROM days WHERE day IS NOT NULL
+)
+SELECT system_id, count(*) AS rows, avg(lag_hours) AS avg_lag_hours, max(lag_hours) AS max_lag_hours,
+       count(*) FILTER (WHERE lag_hours > 24) AS rows_over_1_day, count(*) FILTER (WHERE lag_hours > 168) AS rows_over_7_days,
+       count(*) FILTER (WHERE lag_hours > 720) AS rows_over_30_days
+FROM lags GROUP BY system_id"""

@@ -665,3 +665,27 @@ JOIN kept k ON e.station_id = k.station_id AND e.dteday IS NOT DISTINCT FROM k.d
 ORDER BY k.received_at, k.file_id, k.line_no LIMIT 5""")
 
 FIRST_WEEKS_PREVIEW_SQL = _weekly_report_sql("SELECT * FROM weekly ORDER BY year, week, system_id LIMIT 10")
+
+
+def _described_sql(table: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+       CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50,
+       quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max
+FROM {table}""" for c in columns)
+
+
+DESCRIBE_HOURLY_SQL = _report_sql(_described_sql("enriched", HOURLY_DESCRIBED))
+DESCRIBE_DAILY_SQL = _daily_report_sql(_described_sql("daily", ["total_rentals"]))
+DESCRIBE_WEEKLY_SQL = _weekly_report_sql(_described_sql("weekly", ["total_rentals"]))
+
+WEATHER_RENTAL_DISTRIBUTION_SQL = _report_sql("""
+SELECT weather_desc, count(*) AS rows, CAST(min(cnt) AS DOUBLE) AS min, quantile_cont(CAST(cnt AS DOUBLE), 0.25) AS p25,
+       quantile_cont(CAST(cnt AS DOUBLE), 0.5) AS p50, quantile_cont(CAST(cnt AS DOUBLE), 0.75) AS p75,
+       CAST(max(cnt) AS DOUBLE) AS max, avg(cnt) AS mean
+FROM enriched WHERE weather_desc IS NOT NULL AND cnt IS NOT NULL GROUP BY weather_desc""")
+
+WEATHER_RENTAL_CORRELATION_SQL = _report_sql(" UNION ALL ".join(f"""
+SELECT '{m}' AS measure, count(*) AS pairs, corr(cnt, {m}) AS correlation
+FROM enriched WHERE cnt IS NOT NULL AND {m} IS NOT NULL""" for m in MEASURES))

@@ -1,8 +1,8 @@
 """The exploration report: every analytical question over the three stored outputs.
 
 Reads the full, daily and weekly tables of a store and answers, in one job,
-the profile, descriptive statistics, distributions, extremes, shares and
-comparisons. The answers are returned as one long table of
+the first rows, columns, profile, descriptive statistics, distributions,
+extremes, shares and comparisons. The answers are returned as one long table of
 ``(section, item, metric, value)`` text rows, ready to print or to load into a
 dashboard; each answer is also available as its own typed report.
 """
@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pedalwise.operators import quality, reports
+from pedalwise.operators import dedupe, quality, reports
 from pedalwise.schema import FULL_SCHEMA
 from pedalwise.sources import store
 
@@ -31,7 +31,21 @@ def exploration_report(spark: SparkSession, root: str) -> DataFrame:
     full = store.read_current(spark, root, "full", FULL_SCHEMA)
     daily = store.read_current(spark, root, "daily")
     weekly = store.read_current(spark, root, "weekly")
+    kept, _ = dedupe.split_kept(store.read_current(spark, root, "kept_rows"))
+
+    def columns_of(table: DataFrame, name: str) -> DataFrame:
+        return _long(quality.column_profile(table, name).drop("table_name"), f"{name}_columns", "column_name")
+
+    def keyed(table: DataFrame, *key: str) -> DataFrame:
+        return table.withColumn("item", F.concat_ws(" ", *key))
+
     parts = [
+        columns_of(full, "full"),
+        _long(keyed(reports.first_hours_preview(kept), "dteday", "hr", "station_id"), "first_hours", "item"),
+        columns_of(daily, "daily"),
+        _long(keyed(reports.first_days_preview(daily), "date", "system_id"), "first_days", "item"),
+        columns_of(weekly, "weekly"),
+        _long(keyed(reports.first_weeks_preview(weekly), "year", "week", "system_id"), "first_weeks", "item"),
         _long(quality.full_table_profile(full), "full_profile", None),
         _long(reports.describe_hourly(full), "describe_hourly", "column_name"),
         _long(reports.weather_counts(full), "weather_counts", "weather_desc"),

@@ -9,6 +9,7 @@ from pedalwise import jobs
 from pedalwise.functions.measures import exact_mean
 from pedalwise.schema import HOURLY_COUNTS_SCHEMA
 from pedalwise.sources import store
+from pedalwise.sources.tables import read_table
 from pedalwise.streaming import ingest
 
 
@@ -44,3 +45,22 @@ def test_an_unreadable_commit_log_is_an_error(spark, tmp_path):
     (tmp_path / "_commits" / "part-0.parquet").write_text("made up: not a Parquet file")
     with pytest.raises(Exception):
         store.visible_paths(spark, str(tmp_path), "full")
+
+
+def test_mean_keeps_very_large_values(spark):
+    rows = spark.createDataFrame([(1e12,), (3e12,)], "v double")
+    assert rows.agg(exact_mean("v")).first()[0] == 2e12
+
+
+@pytest.mark.parametrize("job, most", [(jobs.hourly_demand_forecast, 13), (jobs.rollup_summary, 3)])
+def test_shared_stages_run_once(spark, data_root, job, most):
+    plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan()
+    assert plan.collectLeaves().size() <= most
+    assert "received_at" not in plan.toString()  # deliveries are not de-duplicated again
+
+
+def test_a_table_with_other_types_is_refused(spark, data_root, tmp_path):
+    counts = spark.read.parquet(f"{data_root}/sf0.001/hourly_counts.parquet")
+    counts.withColumn("cnt", F.col("cnt").cast("string")).drop("hum").write.parquet(str(tmp_path / "hourly_counts.parquet"))
+    with pytest.raises(ValueError, match="hum is missing instead of double, cnt is string instead of bigint"):
+        read_table(spark, str(tmp_path), "hourly_counts")
