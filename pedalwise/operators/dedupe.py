@@ -6,10 +6,11 @@
 de-duplication, kept rows with a null code column are quarantined.
 
 Plan shape: keep-first is a grouped ``min`` over a struct whose leading fields
-are the delivery order, so Spark computes it with a partial aggregate before the
-shuffle and a final one after it. A key holding many copies (a station-hour
-delivered many times) is collapsed map-side and never lands whole in one task.
-No window over hourly rows is used.
+are the delivery order. Spark has to sort for it. Nearly every station-hour is
+delivered once or a few times, so sorting whole input splits before the shuffle would
+take memory and drop hardly a row. Rows are therefore brought together by key first
+and sorted once, in partitions that adaptive execution sizes. All rows of a key pass
+through one task, which reads them one after the other and holds a single one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ def keep_first(
     """One row per ``key``: the row that comes first in ``order``; columns unchanged."""
     payload = [c for c in rows.columns if c not in key and c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order + payload])).alias("_first")
-    kept = rows.groupBy(*key).agg(first)
+    kept = rows.repartition(*key).groupBy(*key).agg(first)
     return kept.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + payload]).select(*rows.columns)
 
 

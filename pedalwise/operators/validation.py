@@ -6,12 +6,12 @@ header exactly, it must hold at least one row, every non-null ``dteday`` must be
 within the accepted years. Rejected files never stop a run; they are set aside
 with their reason.
 
-Plan shape: the per-file checks are one aggregation over two pruned columns
-(``file_id``, ``dteday``) with map-side partial aggregation, so a file holding a
-large share of all rows still shuffles only one partial row per task. The
-per-file result, one row per delivery, is joined back to the manifest and then
-semi-joined to the rows; adaptive execution broadcasts it when its measured
-size is small and falls back to a shuffle join otherwise.
+Plan shape: the per-file checks aggregate two pruned columns (``file_id``,
+``dteday``) with map-side partial aggregation, first by file and day, so that each
+day's text is parsed once, and then by file. The result, one row per delivery, is
+joined back to the manifest and then semi-joined to the rows. Store it before that:
+Spark then knows its size and broadcasts it while it is small, where an estimate
+from the rows behind it would have every delivered row shuffled by file.
 """
 
 from __future__ import annotations
@@ -28,17 +28,13 @@ VALIDATION_COLUMNS = [
 
 
 def file_date_checks(hourly_counts: DataFrame) -> DataFrame:
-    """Per ``file_id``: rows, bad dates and the span of valid dates."""
-    parsed = parse_iso_date("dteday")
-    return (
-        hourly_counts.select("file_id", "dteday")
-        .groupBy("file_id")
-        .agg(
-            F.count(F.lit(1)).alias("data_rows"),
-            F.count_if(F.col("dteday").isNotNull() & parsed.isNull()).alias("bad_dates"),
-            F.min(parsed).alias("min_date"),
-            F.max(parsed).alias("max_date"),
-        )
+    """Per ``file_id``: rows, distinct bad dates and the span of valid dates."""
+    days = hourly_counts.groupBy("file_id", "dteday").agg(F.count(F.lit(1)).alias("rows")).withColumn("day", parse_iso_date("dteday"))
+    return days.groupBy("file_id").agg(
+        F.sum("rows").alias("data_rows"),
+        F.count_if(F.col("dteday").isNotNull() & F.col("day").isNull()).alias("bad_dates"),
+        F.min("day").alias("min_date"),
+        F.max("day").alias("max_date"),
     )
 
 

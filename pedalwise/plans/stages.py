@@ -1,8 +1,9 @@
 """The stages of the hourly job as lazily built DataFrames.
 
 ``HourlyStages`` wires validation, extraction, de-duplication, enrichment and
-the rollups together once, so every report reuses one logical plan. Nothing
-runs until an action; Catalyst prunes each report down to the columns it needs.
+the rollups together once, so every report reuses one logical plan. Only the
+checks of the files run at once; all else waits for an action, and Catalyst prunes
+each report down to the columns it needs.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
 from pedalwise.schema import CODE_COLUMNS, DEDUPE_KEY, DELIVERY_ORDER
+from pedalwise.session import stored_once
 from pedalwise.sources.tables import read_deliveries, read_table
 
 
@@ -30,7 +32,8 @@ class HourlyStages:
 
     @cached_property
     def validation(self) -> DataFrame:
-        return validation.validate_feed_files(self.hourly_counts, self.feed_files)
+        """The checks of each file, stored: one row for each delivery, which all other stages filter by."""
+        return stored_once(validation.validate_feed_files(self.hourly_counts, self.feed_files), "file-checks")
 
     @cached_property
     def validated(self) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pedalwise import jobs
 from pedalwise.functions.measures import exact_mean
 from pedalwise.schema import HOURLY_COUNTS_SCHEMA
+from pedalwise.operators.dedupe import keep_first
+from pedalwise.plans.stages import stages
 from pedalwise.sources import store
 from pedalwise.sources.tables import read_table
 from pedalwise.streaming import ingest
@@ -64,3 +66,16 @@ def test_a_table_with_other_types_is_refused(spark, data_root, tmp_path):
     counts.withColumn("cnt", F.col("cnt").cast("string")).drop("hum").write.parquet(str(tmp_path / "hourly_counts.parquet"))
     with pytest.raises(ValueError, match="hum is missing instead of double, cnt is string instead of bigint"):
         read_table(spark, str(tmp_path), "hourly_counts")
+
+
+def test_rows_are_filtered_by_stored_file_checks(spark, data_root):
+    plan = stages(spark, f"{data_root}/sf0.001").validated._jdf.queryExecution()
+    assert plan.optimizedPlan().collectLeaves().size() == 2
+    assert "hashpartitioning(file_id" not in plan.executedPlan().toString()
+
+
+def test_keep_first_sorts_rows_once(spark, data_root):
+    rows = read_table(spark, f"{data_root}/sf0.001", "hourly_counts")
+    plan = keep_first(rows)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert plan.count("Exchange") == 1
