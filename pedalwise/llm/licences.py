@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SENTENCE_END = r"(?<=[.!?:;])(?<!\bv\.)(?<!identifier:)\s+|\n[^\p{L}\p{N}]*\n"
 
 #: How texts put themselves under a licence that they only name.
-DECLARED = (r"(?:spdx license identifier|(?:(?:this|the)(?: [^ ]+){1,6} (?:is|are) )?(?:made |dual )?"
+DECLARED = (r"(?:spdx license identifier|(?:(?:this|the) .+? (?:is|are) )?(?:made |dual )?"
             r"(?:released|licensed|distributed|available|published) under (?:either of )?(?:the |a |an )?(?:terms of (?:either of )?(?:the )?)?)")
 
 
@@ -196,8 +196,8 @@ def find_licences(documents: DataFrame) -> DataFrame:
     # Most sentences are none of these, which one look at the beginnings of their lines shows.
     begins = {r"\s+".join(words.removeprefix("^ ?(?:").removesuffix(") ?$").split(" ")[:3])
               for name, words in patterns.items() if not name.endswith("-name")}
-    title = r"[^\n]{0,60}license[^\n]{0,20}$"
-    begins = "(?m)^ ?(?:" + "|".join(sorted(begins)) + "|" + DECLARED.replace(" ", r"\s+") + "|" + title + ")"
+    title = r"[^\n]*license"
+    begins = "(?ms)^ ?(?:" + "|".join(sorted(begins)) + "|" + DECLARED.replace(" ", r"\s+") + "|" + title + ")"
     sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), SENTENCE_END)
     numbered = F.transform(sentences, lambda s, i: F.struct(i.alias("number"), plain(s).alias("words")))
     likely = documents.select("doc_id", F.filter(numbered, lambda s: s["words"].rlike(begins)).alias("likely"))

@@ -179,6 +179,16 @@ def test_the_longest_url_rule_decides(spark):
                    4: (None, "allow"), 5: ("org/", "allow"), 6: (None, "allow")}
 
 
+@pytest.mark.parametrize("text, names", [
+    ("GNU General Public License version 3.0 or (at your option) any later version", ["GPL-3.0-or-later"]),
+    ("Creative Commons Attribution NonCommercial ShareAlike 4.0 International Public License", ["CC-BY-NC-SA-4.0"]),
+    ("The source code of this library and all of its examples and tests is released under the MIT license.", ["MIT"]),
+])
+def test_long_titles_and_declarations_name_their_licences(spark, text, names):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert licences.find_licences(docs).first().licences == names
+
+
 def test_licences_are_named(spark):
     rows = [(1, "Intro.\nReleased under the MIT License.\nMore."), (2, "See the MIT page."), (3, None)]
     got = {r.doc_id: r.licences for r in licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
