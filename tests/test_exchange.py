@@ -2,6 +2,7 @@
 
 from pedalwise import jobs
 from pedalwise.schema import DATA_COLUMNS, EXPECTED_HEADER
+from pedalwise.sources import json_snapshot
 
 from conftest import assert_same_rows, duck
 
@@ -26,3 +27,11 @@ def test_exploration_shows_columns_and_first_rows(spark, data_root):
     assert len({item for item, _ in found["first_weeks"]}) == 10
     for grain in jobs.rollup_summary(spark, folder).collect():
         assert found["rollup_summary"][grain.grain, "total_rentals"] == str(grain.total_rentals)
+
+
+def test_json_lines_are_compressed_files_of_limited_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(json_snapshot, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 25, 1, 1)
+    json_snapshot.export_json_lines(rows, str(tmp_path / "rows"))
+    assert len(list((tmp_path / "rows").glob("*.json.gz"))) == 3
+    assert json_snapshot.import_json_lines(spark, str(tmp_path / "rows"), rows.schema).count() == 25
