@@ -13,6 +13,7 @@ from pedalwise.functions.dates import parse_iso_date
 from pedalwise.functions.measures import exact_mean_of_parts, exact_mean_parts, exact_sum
 from pedalwise.operators.enrich import with_enriched
 from pedalwise.schema import DEDUPE_KEY, DELIVERY_ORDER, YEAR_BOUNDS
+from pedalwise.session import stored_once
 
 
 def _sum0(col: str) -> Column:
@@ -43,7 +44,7 @@ def weather_bucket_demand(full: DataFrame, celsius: int = 5, percent: int = 10)
 def station_fleet_plan(full: DataFrame, stations: DataFrame) -> DataFrame:
     """Per station: its busiest hour against its docks, and its season with the fewest rentals."""
     station = ["system_id", "station_id"]
-    cells = full.groupBy(*station, "hr", "season_name").agg(F.sum("cnt").alias("rentals"), F.count("cnt").alias("n"))
+    cells = stored_once(full.groupBy(*station, "hr", "season_name").agg(F.sum("cnt").alias("rentals"), F.count("cnt").alias("n")), "station-hours")
     mean = F.try_divide(F.sum("rentals").cast("double"), F.sum("n")).alias("mean")
     hours = (cells.groupBy(*station, "hr").agg(mean).groupBy(*station)
              .agg(F.max(F.when(F.col("mean").isNotNull(), F.struct("mean", (-F.col("hr")).alias("before")))).alias("busiest")))
