@@ -17,23 +17,20 @@ State kept in the store (see ``pedalwise.sources.store``):
 - ``rolled_up``: the versions of ``full`` that the rollups cover, committed with
   them, so that an upsert after a stop also catches up on earlier merges.
 
-Plan shape: the known-key check is a null-safe left anti-join of the new rows
-against the stored keys on (station_id, dteday, hr). Spark plans it as a
-sort-merge or, when adaptive execution measures the new side as small, a
-broadcast of the new side's keys; the runtime Bloom filter prunes the stored
-side. Rollup upserts recompute only the touched groups (a left-semi join of the
+Plan shape: stored keys take part in keep-first as rows that came before all new
+ones, so one shuffle both de-duplicates the new rows and finds the unknown keys. Only
+keys within the days of the new deliveries are read. Rollup upserts recompute only the touched groups (a left-semi join of the
 full table on the touched keys) and replace them with an anti-join union.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
-from pedalwise.schema import DEDUPE_KEY, FULL_SCHEMA
+from pedalwise.schema import DEDUPE_KEY, DELIVERY_ORDER, FULL_SCHEMA
+from pedalwise.session import stored_once
 from pedalwise.sources import store
 
 KEY_SCHEMA_DDL = "station_id bigint, dteday date, hr int"
@@ -41,10 +38,6 @@ DAILY_KEY = ["system_id", "date"]
 WEEKLY_KEY = ["system_id", "year", "week"]
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, key: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in key])
-
-
 def known_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every key with a settled outcome: stored full rows plus quarantined keys."""
     full = store.read_current(spark, root, "full", FULL_SCHEMA).select(*DEDUPE_KEY)
@@ -59,14 +52,17 @@ def _key_schema(spark: SparkSession):
 def new_outcomes(spark: SparkSession, root: str, new_counts: DataFrame, new_files: DataFrame):
     """Validate new deliveries and split their first rows of unknown keys.
 
-    Returns ``(checks, clean_full_rows, quarantined_keys)`` as lazy frames.
+    Returns ``(checks, clean_full_rows, quarantined_keys)``. The checks and the rows of unknown
+    keys are stored, so that neither is derived again for each table written from them.
     """
-    checks = validation.validate_feed_files(new_counts, new_files)
+    checks = stored_once(validation.validate_feed_files(new_counts, new_files), "new-checks")
     validated = validation.extract_validated_rows(new_counts, checks)
-    firsts = dedupe.keep_first(validated)
-    known = known_keys(spark, root)
-    unseen = firsts.join(known, _null_safe_on(firsts, known, DEDUPE_KEY), "left_anti")
-    clean, quarantined = dedupe.split_kept(unseen)
+    days = checks.where("accepted").agg(F.min("min_date").alias("first"), F.max("max_date").alias("last")).first()
+    known = known_keys(spark, root).where(F.col("dteday").isNull() | F.col("dteday").between(F.lit(days.first), F.lit(days.last)))
+    both = (validated.withColumn("_new", F.lit(True))
+            .unionByName(known.withColumn("_new", F.lit(False)), allowMissingColumns=True))
+    unseen = dedupe.keep_first(both, order=["_new", *DELIVERY_ORDER]).where("_new").select(*validated.columns)
+    clean, quarantined = dedupe.split_kept(stored_once(unseen, "new-rows"))
     return checks, enrich.enrich_hourly(clean), quarantined.select(*DEDUPE_KEY)
 
 
