@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pedalwise import jobs
-from pedalwise.functions.measures import exact_mean
+from pedalwise.functions.measures import _fixed_point, exact_mean
 from pedalwise.schema import HOURLY_COUNTS_SCHEMA
 from pedalwise.operators.dedupe import keep_first
 from pedalwise.plans.stages import stages
@@ -79,3 +79,14 @@ def test_keep_first_sorts_rows_once(spark, data_root):
     plan = keep_first(rows)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"\bSort \[", plan)) == 1
     assert plan.count("Exchange") == 1
+
+
+def test_absent_hours_are_filled_in_after_the_only_shuffle(spark, data_root):
+    plan = jobs.complete_hourly_series(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    assert plan.index("Generate explode") < plan.index("Exchange")
+
+
+def test_mean_rounds_half_away_from_zero(spark):
+    rows = spark.createDataFrame([(0.5,), (2.5,), (-0.5,), (-4.5,)], "v double")
+    assert [r[0] for r in rows.select(_fixed_point("v", 0).cast("int")).collect()] == [1, 3, -1, -5]
