@@ -46,4 +46,9 @@ def exact_sum(col: Column | str, digits: int = 6) -> Column:
 
 def _fixed_point(col: Column | str, digits: int) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c * F.lit(10 ** digits)).try_cast("decimal(28,0)")
+    scaled = c * F.lit(10 ** digits)
+    # Rounding half away from zero, as ``round`` does, but without a decimal object for each value.
+    nearest = F.rint(scaled)
+    rounded = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
+    return (F.when(F.abs(scaled) < F.lit(float(1 << 52)), rounded.cast("long").cast("decimal(28,0)"))
+            .otherwise(F.round(scaled).try_cast("decimal(28,0)")))
