@@ -7,7 +7,7 @@ Every 100-byte string has an anchor, the 40 bytes in it with
 the smallest hash, so equal strings have equal anchors. Anchors that occur once need no
 further look. Strings with the others are first compared within the task that reads them,
 which leaves one copy of a passage however often it is repeated, and then brought together
-by anchor. Where an anchor is very common, each string's first position is aggregated instead.
+by anchor. Where an anchor is very common, strings are put in order by their hashes instead.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pedalwise.llm.bloom import build_filter, may_contain
@@ -139,10 +139,9 @@ def repeated_spans(documents: DataFrame, scratch: Scratch) -> DataFrame:
     known = sent.where("anchor is null and string is null").select("doc_id", "start", (F.col("start") + F.col("many") + MATCH_BYTES - 1).alias("end"))
     met = (sent.where("anchor is not null").groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups)).alias("nr"))
            .applyInArrow(compare, "doc_id long, start long, end long"))
-    # However often a common string stands in the corpus, its first position is found before the shuffle.
-    alone = sent.where("string is not null").select("string", "doc_id", "start")
-    first = alone.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("count")).where("count > 1")
-    later = (alone.join(first, "string").where(F.struct("doc_id", "start") != F.col("first"))
+    # Each group of texts has left one copy of a common string, so these rows are few and narrow.
+    in_order = Window.partitionBy("string").orderBy("doc_id", "start")
+    later = (sent.where("string is not null").withColumn("place", F.rank().over(in_order)).where("place > 1")
              .select("doc_id", "start", (F.col("start") + MATCH_BYTES).alias("end")))
     return scratch.keep(known.union(met).union(later))
 
