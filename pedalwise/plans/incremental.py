@@ -27,26 +27,23 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
 from pedalwise.schema import DEDUPE_KEY, DELIVERY_ORDER, FULL_SCHEMA
 from pedalwise.session import stored_once
 from pedalwise.sources import store
 
-KEY_SCHEMA_DDL = "station_id bigint, dteday date, hr int"
+KEY_SCHEMA = T.StructType([FULL_SCHEMA[c] for c in DEDUPE_KEY])
 DAILY_KEY = ["system_id", "date"]
 WEEKLY_KEY = ["system_id", "year", "week"]
 
 
 def known_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every key with a settled outcome: stored full rows plus quarantined keys."""
-    full = store.read_current(spark, root, "full", FULL_SCHEMA).select(*DEDUPE_KEY)
-    quarantined = store.read_current(spark, root, "quarantined_keys", _key_schema(spark))
-    return full.unionByName(quarantined)
-
-
-def _key_schema(spark: SparkSession):
-    return spark.createDataFrame([], KEY_SCHEMA_DDL).schema
+    tables = store.visible_tables(spark, root)
+    full = store.read_current(spark, root, "full", FULL_SCHEMA, tables).select(*DEDUPE_KEY)
+    return full.unionByName(store.read_current(spark, root, "quarantined_keys", KEY_SCHEMA, tables))
 
 
 def new_outcomes(spark: SparkSession, root: str, new_counts: DataFrame, new_files: DataFrame):
@@ -80,15 +77,9 @@ def merge_new_deliveries(spark: SparkSession, root: str, new_counts: DataFrame,
     leaves the store as it was. Returns the new full rows (as stored).
     """
     checks, new_full, new_quarantined = new_outcomes(spark, root, new_counts, new_files)
-    checks_v, checks_p = store.write_version(checks, root, "file_checks_log")
-    full_v, full_p = store.write_version(new_full, root, "full")
-    q_v, q_p = store.write_version(new_quarantined, root, "quarantined_keys")
-    store.commit_versions(spark, root, [
-        ("file_checks_log", checks_v, checks_p, "append"),
-        ("full", full_v, full_p, "append"),
-        ("quarantined_keys", q_v, q_p, "append"),
-    ])
-    return spark.read.schema(FULL_SCHEMA).parquet(full_p)
+    written = store.write_versions({"full": new_full, "quarantined_keys": new_quarantined, "file_checks_log": checks}, root, "append")
+    store.commit_versions(spark, root, written)
+    return spark.read.schema(FULL_SCHEMA).parquet(written[0][2])
 
 
 def touched_groups(new_full: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -107,11 +98,8 @@ def upsert_groups(current: DataFrame, recomputed: DataFrame, touched: DataFrame,
 
 def _commit_rollups(spark: SparkSession, root: str, daily: DataFrame, weekly: DataFrame, covered: list[str]) -> None:
     """Replace both rollups and note the versions of ``full`` that they newly cover, in one commit."""
-    d_v, d_p = store.write_version(daily, root, "daily")
-    w_v, w_p = store.write_version(weekly, root, "weekly")
     store.commit_versions(spark, root, [
-        ("daily", d_v, d_p, "replace"),
-        ("weekly", w_v, w_p, "replace"),
+        *store.write_versions({"daily": daily, "weekly": weekly}, root, "replace"),
         *[("rolled_up", path.rsplit("/", 1)[-1], path, "append") for path in covered],
     ])
 
@@ -119,15 +107,13 @@ def _commit_rollups(spark: SparkSession, root: str, daily: DataFrame, weekly: Da
 def upsert_rollups(spark: SparkSession, root: str) -> None:
     """Bring the rollups up to date: recompute and replace the daily and weekly groups that
     have rows in versions of ``full`` which the rollups do not cover yet."""
-    rolled_up = set(store.visible_paths(spark, root, "rolled_up"))
-    pending = [path for path in store.visible_paths(spark, root, "full") if path not in rolled_up]
+    tables = store.visible_tables(spark, root)
+    pending = [path for path in tables["full"] if path not in set(tables["rolled_up"])]
     if not pending:
         return
     new_full = spark.read.schema(FULL_SCHEMA).parquet(*pending)
-    full = store.read_current(spark, root, "full", FULL_SCHEMA)
-    daily_touched, weekly_touched = touched_groups(new_full)
-    daily_touched = daily_touched.checkpoint()
-    weekly_touched = weekly_touched.checkpoint()
+    full = store.read_current(spark, root, "full", FULL_SCHEMA, tables)
+    daily_touched, weekly_touched = (stored_once(groups, "touched-groups") for groups in touched_groups(new_full))
 
     touched_rows = full.join(
         daily_touched.withColumnRenamed("date", "dteday"), ["system_id", "dteday"], "left_semi")
@@ -135,8 +121,8 @@ def upsert_rollups(spark: SparkSession, root: str) -> None:
     week_rows = full.join(weekly_touched, WEEKLY_KEY, "left_semi")
     new_weekly = rollups.weekly_summary(week_rows)
 
-    daily = upsert_groups(store.read_current(spark, root, "daily"), new_daily, daily_touched, DAILY_KEY)
-    weekly = upsert_groups(store.read_current(spark, root, "weekly"), new_weekly, weekly_touched, WEEKLY_KEY)
+    daily = upsert_groups(store.read_current(spark, root, "daily", new_daily.schema, tables), new_daily, daily_touched, DAILY_KEY)
+    weekly = upsert_groups(store.read_current(spark, root, "weekly", new_weekly.schema, tables), new_weekly, weekly_touched, WEEKLY_KEY)
     _commit_rollups(spark, root, daily, weekly, pending)
 
 

@@ -67,18 +67,12 @@ def run_batch(spark: SparkSession, root: str, hourly_counts: DataFrame, feed_fil
     files = feed_files.where(in_batch).join(committed_files(spark, root), "file_id", "left_anti")
     counts = hourly_counts.where(in_batch).join(files.select("file_id"), "file_id", "left_semi")
     checks, new_full, new_quarantined = incremental.new_outcomes(spark, root, counts, files)
-    full_v, full_p = store.write_version(new_full, root, "full")
-    q_v, q_p = store.write_version(new_quarantined, root, "quarantined_keys")
-    c_v, c_p = store.write_version(files.select("file_id", F.lit(lo).alias("batch")), root, "committed_files")
-    k_v, k_p = store.write_version(checks, root, "file_checks_log")
+    written = store.write_versions({
+        "full": new_full, "quarantined_keys": new_quarantined, "file_checks_log": checks,
+        "committed_files": files.select("file_id", F.lit(lo).alias("batch"))}, root, "append")
     if before_commit is not None:
         before_commit(lo)
-    store.commit_versions(spark, root, [
-        ("full", full_v, full_p, "append"),
-        ("quarantined_keys", q_v, q_p, "append"),
-        ("committed_files", c_v, c_p, "append"),
-        ("file_checks_log", k_v, k_p, "append"),
-    ])
+    store.commit_versions(spark, root, written)
 
 
 def run_resumable_job(spark: SparkSession, hourly_counts: DataFrame, feed_files: DataFrame, root: str,
