@@ -6,9 +6,11 @@ in a fixed global order, rare ones first, any partner shares one of its first
 ``n - ceil(0.75 n) + 1`` shingles, and ``k`` of its first ``n - ceil(0.75 n) + k``. Where a
 prefix holds frequent shingles, so that one shared shingle would bring many candidates, the
 document takes a longer prefix and demands that many more shared shingles before texts are
-compared; the length comes from the estimated cost of its candidates.
+compared; the length comes from the estimated cost of its candidates. A large set demands at
+least a sixteenth of its size, so documents that merely quote the same passages drop out early.
 
-A group of copies of any size takes work in proportion to its members. First, every document
+A group of copies of any size takes work in proportion to its members. Of documents with the
+same set only the first takes part in the join. There, every document first
 meets only one of the documents that have the same shingle. Links found there join documents
 into components, and shingles whose documents already are in one component are done. Only
 what is left, documents that share a prefix but are not connected yet, meets pair by pair.
@@ -37,7 +39,9 @@ PERCENT = 75
 COUNT_CELLS, COUNT_BLOCK = 1 << 23, 1 << 13
 #: Bits that sum up a set, to tell many sets apart without their shingles.
 SIGNATURE_BITS = 1024
-MOST_MATCHES = 8
+#: Every set demands so many shared shingles, or this part of its size if that is more; and up to
+#: MORE_MATCHES on top where they save candidates.
+LEAST_MATCHES, MATCHES_PART, MORE_MATCHES = 4, 16, 8
 #: Comparing two texts costs about as much as so many rows of the candidate join.
 COMPARISON_COST = 50
 MEETINGS = 2
@@ -84,12 +88,12 @@ def cells_of(shingle: np.ndarray) -> np.ndarray:
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each document, with its set's size and signature; then, by block of cells, how
+    """A row for each document, with its set's size, hash and signature; then, by block of cells, how
     many documents of the task have a shingle of each cell, up to 255.
 
     A bit of the signature tells whether an odd number of the set's shingles belong to it.
     """
-    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("signature", pa.list_(pa.int64())),
+    schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_hash", pa.int64()), ("signature", pa.list_(pa.int64())),
                         ("block", pa.int64()), ("counts", pa.binary())])
 
     def rows(**columns: pa.Array) -> pa.RecordBatch:
@@ -105,7 +109,9 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bit = np.repeat(np.arange(len(size)), size) * SIGNATURE_BITS + (shingle & (SIGNATURE_BITS - 1))
         signature = np.packbits(np.bincount(bit, minlength=len(size) * SIGNATURE_BITS) & 1).view(np.int64)
         words = pa.ListArray.from_arrays(pa.array(np.arange(len(size) + 1, dtype=np.int32) * (SIGNATURE_BITS // 64)), pa.array(signature))
-        yield rows(doc_id=batch.column("doc_id").cast(pa.int64()), n_shingles=pa.array(size), signature=words)
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(shingle.view(np.uint64)))))
+        set_hash = (sums[per_text[1:]] - sums[per_text[:-1]]).view(np.int64)
+        yield rows(doc_id=batch.column("doc_id").cast(pa.int64()), n_shingles=pa.array(size), set_hash=pa.array(set_hash), signature=words)
     blocks = np.minimum(counts, 255).astype(np.uint8).reshape(-1, COUNT_BLOCK)
     used = np.flatnonzero(blocks.any(1))
     for first in range(0, len(used), 256):
@@ -145,25 +151,38 @@ def choose_prefixes(shingle: np.ndarray, bounds: np.ndarray,
     below = np.concatenate(([0], np.cumsum(partners[order])))
 
     overlap = -(-PERCENT * size // 100)
-    cost = np.full((MOST_MATCHES, len(size)), np.inf)
-    for matches in range(1, MOST_MATCHES + 1):
-        length = size - overlap + matches
+    # What lies behind the prefix grows with the size, so a smaller partner's prefix leaves out no more.
+    behind = np.maximum(np.minimum(overlap - LEAST_MATCHES, PERCENT * size // 100 - size // MATCHES_PART), 0)
+    cost = np.full((MORE_MATCHES, len(size)), np.inf)
+    for more in range(MORE_MATCHES):
+        length, matches = size - behind + more, np.maximum(overlap - behind + more, 1)
         candidates = below[np.minimum(bounds[:-1] + length, bounds[1:])] - below[bounds[:-1]]
         # Whoever shares so many shingles is met as many times.
-        cost[matches - 1] = np.where(matches <= np.maximum(overlap, 1), length + candidates * (1 + COMPARISON_COST / matches), np.inf)
-    matches = cost.argmin(0) + 1
-    length = np.minimum(size - overlap + matches, size)
+        cost[more] = np.where((more == 0) | (more <= behind), length + candidates * (1 + COMPARISON_COST / matches), np.inf)
+    more = cost.argmin(0)
+    matches, length = overlap - behind + more, size - behind + more
     rank = np.arange(len(shingle)) - bounds[:-1][text]
     inside = rank < length[text]
     return order[inside], text[inside], rank[inside], matches
 
 
-def prefix_rows(documents: DataFrame, counts: Broadcast) -> DataFrame:
+def _named(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
+    """The rows whose doc_id is in the filter, and a few others."""
+    for batch in batches:
+        yield batch.filter(pa.array(may_contain(wanted.value, batch.column("doc_id").to_numpy())))
+
+
+def prefix_rows(documents: DataFrame, originals: DataFrame, counts: np.ndarray) -> DataFrame:
     """One row per document and shingle of its prefix: shingle, doc_id, n (set size), rest (how
-    many shingles of the set come later in the global order) and matches."""
+    many shingles of the set come later in the global order) and matches.
+
+    originals: the doc_ids that are needed; a few others may have rows as well.
+    """
+    context = documents.sparkSession.sparkContext
+    wanted, counts = context.broadcast(build_filter(originals)), context.broadcast(counts)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, data, bounds in text_groups(batches):
+        for batch, data, bounds in text_groups(_named(batches, wanted)):
             shingle, per_text = shingle_sets(data, bounds)
             place, text, rank, matches = choose_prefixes(shingle, per_text, counts.value)
             size = np.diff(per_text)[text]
@@ -202,27 +221,37 @@ def similar_pairs(candidates: DataFrame, documents: DataFrame) -> DataFrame:
     """Those of the candidate pairs (a, b) whose whole texts are similar enough."""
     wanted = documents.sparkSession.sparkContext.broadcast(
         build_filter(candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
-
-    def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_contain(wanted.value, batch.column("doc_id").to_numpy())))
-
-    texts = documents.select("doc_id", "text").mapInArrow(named, "doc_id long, text string")
+    texts = documents.select("doc_id", "text").mapInArrow(lambda batches: _named(batches, wanted), "doc_id long, text string")
     return (candidates.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
             .mapInArrow(_similar, "a long, b long"))
 
 
-def _unconnected(prefixes: DataFrame, components: DataFrame) -> DataFrame:
+def _shared_prefixes(rows: DataFrame) -> DataFrame:
+    """The prefix rows of shingles that several documents have, for documents with enough of them
+    to be similar to any other.
+
+    Adds how many of these a document has (shared), and how many up to each one (upto).
+    """
+    size = F.col("n")
+    least = F.least(F.ceil(PERCENT * size / 100), F.greatest(F.lit(LEAST_MATCHES), F.floor(size / MATCHES_PART)))
+    in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
+    return (rows.withColumn("documents", F.count("*").over(Window.partitionBy("shingle"))).where("documents > 1").drop("documents")
+            .withColumns({"upto": F.row_number().over(in_order), "shared": F.count("*").over(Window.partitionBy("doc_id"))})
+            .where(F.col("shared") >= least))
+
+
+def _unconnected(prefixes: DataFrame, components: DataFrame | None) -> DataFrame:
     """The prefix rows of shingles whose documents lie in several components.
 
     Adds each document's component and the shingle's largest one; every pair that is still
-    open has a document outside the largest.
+    open has a document outside the largest. Rows are shuffled by shingle before they are
+    grouped, so that neither the groups nor the join shuffle them again.
     """
-    rows = (prefixes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
+    rows = (prefixes.withColumn("component", F.col("doc_id")) if components is None else
+            prefixes.join(components.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))).repartition("shingle")
     sizes = rows.groupBy("shingle", "component").agg(
-        F.count("*").alias("count"), F.max("shared").alias("shared"), F.min(F.struct(F.xxhash64("shingle", "doc_id"), "doc_id", "n", "rest", "upto")).alias("member"))
+        F.count("*").alias("count"), F.max("shared").alias("shared"), F.min(F.struct(F.xxhash64("shingle", "doc_id"), "doc_id", "n", "rest", "upto", "matches")).alias("member"))
     mixed = (sizes.groupBy("shingle").agg(F.max(F.struct("count", "shared", "component", "member")).alias("most"), F.count("*").alias("parts"))
              .where("parts > 1").select("shingle", F.col("most.component").alias("largest"), F.col("most.member").alias("member")))
     return rows.join(mixed, "shingle")
@@ -283,22 +312,20 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     known = documents.where("doc_id is not null")
     with Scratch(spark, "similar-groups") as scratch:
         seen = scratch.keep(documents.select("doc_id", "text").mapInArrow(
-            _summarise, "doc_id long, n_shingles long, signature array<long>, block long, counts binary"))
+            _summarise, "doc_id long, n_shingles long, set_hash long, signature array<long>, block long, counts binary"))
         counts = count_shingles(seen.where("block is not null").select("block", "counts"))
-        summaries = seen.where("block is null").select("doc_id", "n_shingles", "signature")
-        rows = prefix_rows(known, spark.sparkContext.broadcast(counts))
-        shared = rows.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1").select("shingle")
-        in_order = Window.partitionBy("doc_id").orderBy(F.desc("rest"))
-        prefixes = scratch.keep(rows.join(shared, "shingle").withColumns({
-            "upto": F.row_number().over(in_order), "shared": F.count("*").over(Window.partitionBy("doc_id"))}))
+        summaries = seen.where("block is null").select("doc_id", "n_shingles", "set_hash", "signature")
+        same_set = summaries.where("doc_id is not null and n_shingles > 0").groupBy("n_shingles", "set_hash")
+        firsts = scratch.keep(same_set.agg(F.min("doc_id").alias("a")))
+        links = scratch.keep(summaries.join(firsts, ["n_shingles", "set_hash"]).where("doc_id <> a").select("a", F.col("doc_id").alias("b")))
+        prefixes = scratch.keep(_shared_prefixes(prefix_rows(known, firsts.select("a").distinct(), counts)))
         scratch.release()
 
         # Each document meets one member of the largest component for each of its shingles: at
         # first the document that shares most of its prefix, as the original of many copies does,
         # and later another one for each shingle. This connects nearly all that belong together at
         # a cost in proportion to the rows.
-        links = spark.createDataFrame([], "a long, b long")
-        components = spark.createDataFrame([], "id long, component long")
+        components = None
         for _ in range(MEETINGS):
             rows = _unconnected(prefixes, components)
             met = (rows.where("component <> largest").alias("row").where(_can_reach("row", "row.member"))

@@ -39,7 +39,8 @@ def texts_of(df):
     return {r.doc_id: r.text or "" for r in df.collect()}
 
 
-def test_similar_groups_equal_all_pairs(documents):
+def groups_by_all_pairs(documents):
+    """The size of each document's shingle set and its group, found by comparing all pairs."""
     sets = {}
     for i, text in texts_of(documents).items():
         words = re.findall(r"[^\x20\x09-\x0D]+", text.lower())
@@ -51,8 +52,32 @@ def test_similar_groups_equal_all_pairs(documents):
                 common = len(sets[a] & sets[b])
                 if common and 100 * common >= 75 * len(sets[a] | sets[b]):
                     group[a] = group[b] = min(group[a], group[b])
+    return {i: (len(sets[i]), group[i]) for i in sets}
+
+
+def test_similar_groups_equal_all_pairs(documents):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(documents).collect()}
-    assert got == {i: (len(sets[i]), group[i]) for i in sets}
+    assert got == groups_by_all_pairs(documents)
+
+
+def test_texts_cut_to_three_quarters_still_link(spark):
+    """Made-up texts of all sizes, each beside parts of it that are just similar enough, or just not."""
+    texts = []
+    for size in (3, 4, 6, 9, 13, 24, 63, 64, 65, 100, 163, 404):
+        words = [f"w{size}x{k}" for k in range(size + 4)]
+        edge = -(-3 * size // 4) + 4
+        texts += [" ".join(words), " ".join(words[-edge:]), " ".join(words[:edge - 1])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similarity.similar_groups(docs).collect()}
+    assert got == groups_by_all_pairs(docs)
+
+
+def test_copies_of_one_text_are_not_compared(spark, monkeypatch):
+    compared, similar_pairs = [], similarity.similar_pairs
+    monkeypatch.setattr(similarity, "similar_pairs", lambda pairs, docs: compared.append(pairs.count()) or similar_pairs(pairs, docs))
+    docs = spark.range(30).selectExpr("id as doc_id", "'one text of seven words for all' as text")
+    assert {r.component_id for r in similarity.similar_groups(docs).collect()} == {0}
+    assert sum(compared) == 0
 
 
 def test_repeated_rows_stay_once(spark):
