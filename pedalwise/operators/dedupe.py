@@ -8,9 +8,11 @@ de-duplication, kept rows with a null code column are quarantined.
 Plan shape: keep-first is a grouped ``min`` over a struct whose leading fields
 are the delivery order. Spark has to sort for it. Nearly every station-hour is
 delivered once or a few times, so sorting whole input splits before the shuffle would
-take memory and drop hardly a row. Rows are therefore brought together by key first
-and sorted once, in partitions that adaptive execution sizes. All rows of a key pass
-through one task, which reads them one after the other and holds a single one.
+take memory and drop hardly a row. Rows are therefore brought together by station and day
+first and sorted once, in partitions that adaptive execution sizes. All rows of a key pass
+through one task, which reads them one after the other and holds a single one. A delivery
+lists the hours of a day in a row: kept together, they compress well in the shuffle, and
+what sums up stations by day needs no further one.
 """
 
 from __future__ import annotations
@@ -22,16 +24,23 @@ from pyspark.sql import functions as F
 
 from pedalwise.schema import CODE_COLUMNS, DEDUPE_KEY, DELIVERY_ORDER
 
+#: The part of the key by which rows are brought together.
+STATION_DAY = ["station_id", "dteday"]
+
 
 def keep_first(
     rows: DataFrame,
     key: list[str] = DEDUPE_KEY,
     order: list[str] = DELIVERY_ORDER,
+    together: list[str] = STATION_DAY,
 ) -> DataFrame:
-    """One row per ``key``: the row that comes first in ``order``; columns unchanged."""
+    """One row per ``key``: the row that comes first in ``order``; columns unchanged.
+
+    Rows with equal ``together``, a part of the key, go through the same task.
+    """
     payload = [c for c in rows.columns if c not in key and c not in order]
     first = F.min(F.struct(*[F.col(c) for c in order + payload])).alias("_first")
-    kept = rows.repartition(*key).groupBy(*key).agg(first)
+    kept = rows.repartition(*together).groupBy(*key).agg(first)
     return kept.select(*key, *[F.col(f"_first.{c}").alias(c) for c in order + payload]).select(*rows.columns)
 
 

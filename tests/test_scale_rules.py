@@ -90,3 +90,9 @@ def test_absent_hours_are_filled_in_after_the_only_shuffle(spark, data_root):
 def test_mean_rounds_half_away_from_zero(spark):
     rows = spark.createDataFrame([(0.5,), (2.5,), (-0.5,), (-4.5,)], "v double")
     assert [r[0] for r in rows.select(_fixed_point("v", 0).cast("int")).collect()] == [1, 3, -1, -5]
+
+
+def test_station_rollups_need_no_second_shuffle(spark, data_root):
+    for job in (jobs.station_daily_summary, jobs.station_weekly_summary):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == (1 if job is jobs.station_daily_summary else 2)
