@@ -17,20 +17,21 @@ State kept in the store (see ``pedalwise.sources.store``):
 - ``rolled_up``: the versions of ``full`` that the rollups cover, committed with
   them, so that an upsert after a stop also catches up on earlier merges.
 
-Plan shape: stored keys take part in keep-first as rows that came before all new
-ones, so one shuffle both de-duplicates the new rows and finds the unknown keys. Only
-keys within the days of the new deliveries are read. Rollup upserts recompute only the touched groups (a left-semi join of the
+Plan shape: one shuffle both de-duplicates the new rows and brings them together with the
+stored keys. Those are read only within the days of the new deliveries, and take part as one
+row for each station and day, with a bit for every settled hour, so the stored table may be
+far larger than a delivery without being shuffled or sorted. Rollup upserts recompute only the touched groups (a left-semi join of the
 full table on the touched keys) and replace them with an anti-join union.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pedalwise.operators import dedupe, enrich, rollups, validation
-from pedalwise.schema import DEDUPE_KEY, DELIVERY_ORDER, FULL_SCHEMA
+from pedalwise.schema import DEDUPE_KEY, FULL_SCHEMA
 from pedalwise.session import stored_once
 from pedalwise.sources import store
 
@@ -39,28 +40,50 @@ DAILY_KEY = ["system_id", "date"]
 WEEKLY_KEY = ["system_id", "year", "week"]
 
 
-def known_keys(spark: SparkSession, root: str) -> DataFrame:
+def known_keys(spark: SparkSession, root: str, tables: dict[str, list[str]] | None = None) -> DataFrame:
     """Every key with a settled outcome: stored full rows plus quarantined keys."""
-    tables = store.visible_tables(spark, root)
+    tables = store.visible_tables(spark, root) if tables is None else tables
     full = store.read_current(spark, root, "full", FULL_SCHEMA, tables).select(*DEDUPE_KEY)
     return full.unionByName(store.read_current(spark, root, "quarantined_keys", KEY_SCHEMA, tables))
 
 
-def new_outcomes(spark: SparkSession, root: str, new_counts: DataFrame, new_files: DataFrame):
-    """Validate new deliveries and split their first rows of unknown keys.
+def _hour_bit() -> Column:
+    """The bit of ``hr`` among the 64 hour numbers that ``_hour_block`` puts together; null has a block of its own."""
+    return F.coalesce(F.expr("shiftleft(1L, hr & 63)"), F.lit(1).cast("long"))
+
+
+def _hour_block() -> Column:
+    return F.shiftright("hr", 6)
+
+
+def settled_hours(known: DataFrame) -> DataFrame:
+    """The keys as one row for each station, day and block of hours, with a bit for every hour."""
+    return known.groupBy(*dedupe.STATION_DAY, _hour_block().alias("_block")).agg(F.bit_or(_hour_bit()).alias("_settled"))
+
 
-    Returns ``(checks, clean_full_rows, quarantined_keys)``. The checks and the rows of unknown
-    keys are stored, so that neither is derived again for each table written from them.
+def unknown_rows(validated: DataFrame, known: DataFrame) -> DataFrame:
+    """The first delivered row of every key that is not among the ``known`` ones."""
+    group = [*dedupe.STATION_DAY, "_block"]
+    both = (validated.withColumns({"_block": _hour_block(), "_new": F.lit(True)})
+            .unionByName(settled_hours(known).withColumn("_new", F.lit(False)), allowMissingColumns=True))
+    first = dedupe.keep_first(both, key=[*group, "_new", "hr"])
+    hours = F.coalesce(F.max("_settled").over(Window.partitionBy(*group)), F.lit(0))
+    return (first.withColumn("_hours", hours).where(F.col("_new") & (F.col("_hours").bitwiseAND(_hour_bit()) == 0))
+            .select(*validated.columns))
+
+
+def new_outcomes(spark: SparkSession, root: str, new_counts: DataFrame, checks: DataFrame,
+                 tables: dict[str, list[str]] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split the first rows of unknown keys in new deliveries: ``(clean_full_rows, quarantined_keys)``.
+
+    ``checks`` are the stored checks of the new files. The rows of unknown keys are stored too, so
+    that they are not derived again for each table written from them.
     """
-    checks = stored_once(validation.validate_feed_files(new_counts, new_files), "new-checks")
     validated = validation.extract_validated_rows(new_counts, checks)
     days = checks.where("accepted").agg(F.min("min_date").alias("first"), F.max("max_date").alias("last")).first()
-    known = known_keys(spark, root).where(F.col("dteday").isNull() | F.col("dteday").between(F.lit(days.first), F.lit(days.last)))
-    both = (validated.withColumn("_new", F.lit(True))
-            .unionByName(known.withColumn("_new", F.lit(False)), allowMissingColumns=True))
-    unseen = dedupe.keep_first(both, order=["_new", *DELIVERY_ORDER]).where("_new").select(*validated.columns)
-    clean, quarantined = dedupe.split_kept(stored_once(unseen, "new-rows"))
-    return checks, enrich.enrich_hourly(clean), quarantined.select(*DEDUPE_KEY)
+    known = known_keys(spark, root, tables).where(F.col("dteday").isNull() | F.col("dteday").between(F.lit(days.first), F.lit(days.last)))
+    clean, quarantined = dedupe.split_kept(stored_once(unknown_rows(validated, known), "new-rows"))
+    return enrich.enrich_hourly(clean), quarantined.select(*DEDUPE_KEY)
 
 
 def seed_state(spark: SparkSession, root: str, full: DataFrame, quarantined_keys: DataFrame) -> None:
@@ -76,7 +99,8 @@ def merge_new_deliveries(spark: SparkSession, root: str, new_counts: DataFrame,
     first and made visible together by one commit record, so a stop in between
     leaves the store as it was. Returns the new full rows (as stored).
     """
-    checks, new_full, new_quarantined = new_outcomes(spark, root, new_counts, new_files)
+    checks = stored_once(validation.validate_feed_files(new_counts, new_files), "new-checks")
+    new_full, new_quarantined = new_outcomes(spark, root, new_counts, checks)
     written = store.write_versions({"full": new_full, "quarantined_keys": new_quarantined, "file_checks_log": checks}, root, "append")
     store.commit_versions(spark, root, written)
     return spark.read.schema(FULL_SCHEMA).parquet(written[0][2])

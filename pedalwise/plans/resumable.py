@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pedalwise.operators import validation
 from pedalwise.plans import incremental
 from pedalwise.schema import FULL_SCHEMA
+from pedalwise.session import stored_once
 from pedalwise.sources import store
 
 COMMITTED_SCHEMA = T.StructType([
@@ -64,12 +66,15 @@ def run_batch(spark: SparkSession, root: str, hourly_counts: DataFrame, feed_fil
     """Merge the pending files received within ``batch`` and commit them with their rows."""
     lo, hi = batch
     in_batch = F.col("received_at").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz"))
-    files = feed_files.where(in_batch).join(committed_files(spark, root), "file_id", "left_anti")
-    counts = hourly_counts.where(in_batch).join(files.select("file_id"), "file_id", "left_semi")
-    checks, new_full, new_quarantined = incremental.new_outcomes(spark, root, counts, files)
+    tables = store.visible_tables(spark, root)
+    committed = store.read_current(spark, root, "committed_files", COMMITTED_SCHEMA, tables)
+    files = feed_files.where(in_batch).join(committed, "file_id", "left_anti")
+    counts = hourly_counts.where(in_batch)
+    checks = stored_once(validation.validate_feed_files(counts, files), "new-checks")
+    new_full, new_quarantined = incremental.new_outcomes(spark, root, counts, checks, tables)
     written = store.write_versions({
         "full": new_full, "quarantined_keys": new_quarantined, "file_checks_log": checks,
-        "committed_files": files.select("file_id", F.lit(lo).alias("batch"))}, root, "append")
+        "committed_files": checks.select("file_id", F.lit(lo).alias("batch"))}, root, "append")
     if before_commit is not None:
         before_commit(lo)
     store.commit_versions(spark, root, written)

@@ -1,5 +1,7 @@
 """Laws of the incremental paths: each equals a full rebuild over all deliveries."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,3 +100,17 @@ def test_streaming_ingest_survives_failure_and_restart(spark, data_root):
     _same(store.read_current(spark, f"{base}/store", "full"), full.full)
     _same(store.read_current(spark, f"{base}/store", "daily"), full.daily)
     _same(store.read_current(spark, f"{base}/store", "weekly"), full.weekly)
+
+
+def test_only_rows_of_unknown_keys_are_new(spark):
+    hours = [None, -65, -1, 0, 23, 62, 63, 64, 127, 128]
+    days = [None, dt.date(2012, 2, 29)]
+    columns = "station_id long, dteday date, hr int, received_at int, file_id int, line_no int"
+    known = [(s, d, h) for s in (1, 2) for d in days for i, h in enumerate(hours) if (i + s) % 2]
+    delivered = [(s, d, h, at, 1, 1) for s in (1, 2, 3) for d in days for h in hours for at in (2, 1)]
+    new = incremental.unknown_rows(spark.createDataFrame(delivered, columns),
+                                   spark.createDataFrame(known + known, "station_id long, dteday date, hr int"))
+    want = {(s, d, h, 1, 1, 1) for s, d, h, *_ in delivered} - {(*k, 1, 1, 1) for k in known}
+    got = [tuple(r) for r in new.collect()]
+    assert len(got) == len(want) == 40
+    assert set(got) == want

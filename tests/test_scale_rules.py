@@ -9,6 +9,7 @@ from pedalwise import jobs
 from pedalwise.functions.measures import _fixed_point, exact_mean
 from pedalwise.schema import HOURLY_COUNTS_SCHEMA
 from pedalwise.operators.dedupe import keep_first
+from pedalwise.plans import incremental
 from pedalwise.plans.stages import stages
 from pedalwise.sources import store
 from pedalwise.sources.tables import read_table
@@ -96,3 +97,18 @@ def test_station_rollups_need_no_second_shuffle(spark, data_root):
     for job in (jobs.station_daily_summary, jobs.station_weekly_summary):
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning") == (1 if job is jobs.station_daily_summary else 2)
+
+
+def test_a_table_without_versions_costs_nothing(spark, tmp_path):
+    none = store.read_current(spark, str(tmp_path), "full", HOURLY_COUNTS_SCHEMA)
+    assert none.schema == HOURLY_COUNTS_SCHEMA
+    assert none._jdf.queryExecution().optimizedPlan().toString().startswith("LocalRelation <empty>")
+
+
+def test_stored_hours_are_summed_up_before_they_meet_new_rows(spark):
+    rows = spark.createDataFrame([], HOURLY_COUNTS_SCHEMA).withColumn("dteday", F.col("dteday").cast("date"))
+    known = spark.range(10).select(F.lit(1).cast("long").alias("station_id"), F.lit("2012-01-01").cast("date").alias("dteday"),
+                                   F.col("id").cast("int").alias("hr"))
+    settled = incremental.settled_hours(known)
+    assert [r.asDict() for r in settled.drop("dteday").collect()] == [{"station_id": 1, "_block": 0, "_settled": 1023}]
+    assert incremental.unknown_rows(rows, known).count() == 0
