@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from pedalwise.schema import MEASURE_FACTORS
 
+#: From here on a double has no digits after the point, and decimals take over from longs.
+LARGE = float(1 << 52)
+#: Longs are summed up in two parts, split at this bit.
+HALF = 26
+
 
 def rescale_measures(df: DataFrame, factors: dict[str, tuple[str, float]] = MEASURE_FACTORS) -> DataFrame:
     """Add physical-unit columns: ``out = source x factor``, unrounded; null stays null."""
@@ -24,8 +29,14 @@ def exact_mean(col: Column | str, digits: int = 6) -> Column:
     the point, and their sum 32. NaN and infinite values count as missing; the mean is null when
     nothing is left.
     """
-    fixed = _fixed_point(col, digits)
-    return F.try_divide(F.try_divide(F.sum(fixed).cast("double"), F.count(fixed).cast("double")), F.lit(float(10 ** digits)))
+    scaled, whole = _scaled(col, digits)
+    large = F.when(F.abs(scaled) >= LARGE, F.round(scaled).try_cast("decimal(28,0)"))
+    # Longs add up far faster than decimals. Split in two, their sums stay within a long for 2**37 rows.
+    high, low = F.sum(F.shiftright(whole, HALF)), F.sum(whole.bitwiseAND(F.lit((1 << HALF) - 1)))
+    parts = [high.cast("decimal(20,0)") * F.lit(1 << HALF).cast("decimal(9,0)"), low.cast("decimal(20,0)"), F.sum(large)]
+    total = sum((F.coalesce(p, F.lit(0)).cast("decimal(37,0)") for p in parts[1:]), F.coalesce(parts[0], F.lit(0)).cast("decimal(37,0)"))
+    count = F.count(whole) + F.count(large)
+    return F.try_divide(F.try_divide(total.cast("double"), count.cast("double")), F.lit(float(10 ** digits)))
 
 
 def exact_mean_parts(name: str, digits: int = 6) -> list[Column]:
@@ -44,11 +55,16 @@ def exact_sum(col: Column | str, digits: int = 6) -> Column:
     return F.coalesce(F.sum(_fixed_point(col, digits)).cast("double") / F.lit(float(10 ** digits)), F.lit(0.0))
 
 
-def _fixed_point(col: Column | str, digits: int) -> Column:
+def _scaled(col: Column | str, digits: int) -> tuple[Column, Column]:
+    """A value in units of 10**-digits, and the same rounded to a long, which is null for large values."""
     c = F.col(col) if isinstance(col, str) else col
     scaled = c * F.lit(10 ** digits)
     # Rounding half away from zero, as ``round`` does, but without a decimal object for each value.
     nearest = F.rint(scaled)
     rounded = F.when(F.abs(scaled - nearest) == 0.5, scaled + F.signum(scaled) / 2).otherwise(nearest)
-    return (F.when(F.abs(scaled) < F.lit(float(1 << 52)), rounded.cast("long").cast("decimal(28,0)"))
-            .otherwise(F.round(scaled).try_cast("decimal(28,0)")))
+    return scaled, F.when(F.abs(scaled) < LARGE, rounded.cast("long"))
+
+
+def _fixed_point(col: Column | str, digits: int) -> Column:
+    scaled, whole = _scaled(col, digits)
+    return F.when(F.abs(scaled) < LARGE, whole.cast("decimal(28,0)")).otherwise(F.round(scaled).try_cast("decimal(28,0)"))

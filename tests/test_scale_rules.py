@@ -112,3 +112,11 @@ def test_stored_hours_are_summed_up_before_they_meet_new_rows(spark):
     settled = incremental.settled_hours(known)
     assert [r.asDict() for r in settled.drop("dteday").collect()] == [{"station_id": 1, "_block": 0, "_settled": 1023}]
     assert incremental.unknown_rows(rows, known).count() == 0
+
+
+def test_mean_adds_up_longs_and_only_large_values_as_decimals(spark):
+    rows = spark.createDataFrame([(-0.000001,), (-134.217729,), (5e12,), (134.217730,), (None,)], "v double")
+    assert rows.agg(exact_mean("v")).first()[0] == 1.25e12
+    assert rows.where("abs(v) < 1000").agg(exact_mean("v")).first()[0] == 0.0
+    plan = rows.agg(exact_mean("v"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "sum(shiftright(" in plan
